@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from pinpoint.functions.geo import is_present, planar_distance
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 BUCKET_MINUTES = 60
 
 
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def _with_bucket(df: DataFrame, minutes: int) -> DataFrame:
     return df.withColumn(
-        "_bucket", F.floor(F.timestamp_diff("MINUTE", EPOCH, F.col("ts")) / minutes).cast("long")
+        "_bucket", F.floor(F.timestamp_diff("MINUTE", _epoch(), F.col("ts")) / minutes).cast("long")
     )
 
 

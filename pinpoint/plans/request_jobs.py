@@ -79,3 +79,129 @@ def request_hotspots(spark: SparkSession, source_dir: str, k: int = 8, seed: int
         F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
     )
 
+
+
+# --- Reference SQL (DuckDB) ----------------------------------------------------------------
+# Brute-force statements of what the jobs above return, over views named after
+# the tables.  Tests run them in DuckDB and compare with the Spark results.
+
+DISTINCT_REQUESTS_CTE = "distinct_requests AS (SELECT DISTINCT * FROM request_log)"
+
+TOP_DEVICES_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+per AS (SELECT device_id, count(*) AS requests,
+          count(DISTINCT (lat, lon)) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS places
+        FROM distinct_requests WHERE device_id IS NOT NULL GROUP BY device_id),
+n AS (SELECT count(*) AS total FROM distinct_requests)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, device_id) AS INTEGER) AS rank,
+  device_id, requests, requests / total AS share, places
+FROM per, n ORDER BY requests DESC, device_id LIMIT 10"""
+)
+
+DEVICE_REQUEST_GAPS_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+o AS (
+  SELECT request_id, device_id, ts, lat, lon,
+    lag(request_id) OVER w AS prev_request_id, lag(ts) OVER w AS prev_ts,
+    lag(lat) OVER w AS prev_lat, lag(lon) OVER w AS prev_lon
+  FROM distinct_requests WHERE device_id IS NOT NULL AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id ORDER BY ts, request_id)
+)
+SELECT request_id, device_id, prev_request_id,
+  (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS gap_seconds,
+  CASE WHEN prev_request_id IS NULL OR lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon)
+         OR prev_lat IS NULL OR prev_lon IS NULL OR isnan(prev_lat) OR isnan(prev_lon) THEN NULL
+       ELSE sqrt((lat - prev_lat) * (lat - prev_lat) + (lon - prev_lon) * (lon - prev_lon)) END
+    AS jump
+FROM o"""
+)
+
+DEVICE_SESSIONS_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+o AS (
+  SELECT device_id, ts, lat, lon,
+    CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+      AS brk
+  FROM distinct_requests WHERE device_id IS NOT NULL AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id ORDER BY ts, request_id)
+),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY device_id ORDER BY ts ROWS UNBOUNDED PRECEDING)
+        AS sid FROM o)
+SELECT device_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests,
+  count(DISTINCT (lat, lon)) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS places
+FROM s GROUP BY device_id, sid"""
+)
+
+REPEATED_PLACES_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+p AS (SELECT * FROM distinct_requests WHERE lat IS NOT NULL AND lon IS NOT NULL
+      AND NOT isnan(lat) AND NOT isnan(lon)),
+n AS (SELECT count(*) AS total FROM p),
+per AS (SELECT lat, lon, count(*) AS requests, count(DISTINCT device_id) AS devices,
+          min(ts) AS first_ts, max(ts) AS last_ts FROM p GROUP BY lat, lon),
+dev AS (SELECT lat, lon, device_id, count(*) AS c FROM p WHERE device_id IS NOT NULL
+        GROUP BY lat, lon, device_id),
+top AS (SELECT lat, lon, arg_min(device_id, (-c, device_id)) AS top_device FROM dev
+        GROUP BY lat, lon)
+SELECT per.lat, per.lon, requests, devices, top.top_device, first_ts, last_ts
+FROM per LEFT JOIN top ON per.lat = top.lat AND per.lon = top.lon, n
+WHERE requests >= 0.001 * total AND requests >= 2"""
+)
+
+REQUEST_QUALITY_REPORT_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """
+SELECT CAST(received_at AS DATE) AS day, count(*) AS requests,
+  count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+  count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS null_coord,
+  count(*) FILTER (WHERE isnan(lat) OR isnan(lon)) AS nan_coord,
+  count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat)
+    AND NOT isnan(lon) AND (abs(lat) > 90 OR abs(lon) > 180)) AS out_of_range,
+  count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zero_point,
+  count(*) FILTER (WHERE device_id IS NULL) AS null_device,
+  count(*) FILTER (WHERE received_at > ts + INTERVAL 2 HOUR) AS late
+FROM distinct_requests GROUP BY 1"""
+)
+
+CITY_SPELLINGS_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+per AS (SELECT upper(nfc_normalize(trim(city))) AS city_key, city, count(*) AS c
+        FROM distinct_requests WHERE city IS NOT NULL GROUP BY 1, 2)
+SELECT city_key, count(*) AS spellings, sum(c) AS requests, arg_min(city, (-c, city)) AS common
+FROM per GROUP BY city_key"""
+)
+
+CITY_REQUEST_ROLLUP_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+k AS (SELECT upper(nfc_normalize(trim(country))) AS country,
+        upper(nfc_normalize(trim(city))) AS city FROM distinct_requests)
+SELECT CAST(0 AS INTEGER) AS level, country, city, count(*) AS requests FROM k GROUP BY 2, 3
+UNION ALL
+SELECT 1, country, NULL, count(*) FROM k GROUP BY 2
+UNION ALL
+SELECT 2, NULL, NULL, count(*) FROM k"""
+)
+
+REQUEST_GRID_DENSITY_SQL = """
+WITH place_winner AS (SELECT min(request_id) AS request_id FROM request_log GROUP BY lat, lon),
+place_kept AS (SELECT DISTINCT request_id, ts FROM request_log
+               WHERE request_id IN (SELECT request_id FROM place_winner)),
+time_winner AS (SELECT min(request_id) AS request_id FROM place_kept GROUP BY ts),
+cleaned AS (SELECT DISTINCT * FROM request_log
+            WHERE request_id IN (SELECT request_id FROM time_winner))
+SELECT CAST(floor(lat * 10) AS BIGINT) AS cell_lat, CAST(floor(lon * 10) AS BIGINT) AS cell_lon,
+  count(*) AS requests, count(DISTINCT device_id) AS devices
+FROM cleaned WHERE isfinite(lat) AND isfinite(lon) GROUP BY 1, 2"""

@@ -83,14 +83,14 @@ def request_gaps(requests: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> D
     )
 
 
-def sessions(
+def session_rows(
     requests: DataFrame, gap_minutes: int = 30, bucket_minutes: int = BUCKET_MINUTES
 ) -> DataFrame:
-    """Sessions per device: a new one starts after more than ``gap_minutes`` of silence.
+    """Requests with device and ts, each with the ``session_start`` of its session.
 
-    One row per session: first and last ts, request count and distinct non-NULL
-    places.  The session a row belongs to is the latest break at or before it,
-    carried across buckets with the same summary pattern as the gaps.
+    A new session starts after more than ``gap_minutes`` of silence.  The
+    session of a row is the latest break at or before it, carried across
+    buckets with the same summary pattern as the gaps.
     """
     prev = previous_request(requests, bucket_minutes)
     gap = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts"))
@@ -111,19 +111,32 @@ def sessions(
     carry = last_break.select(
         "device_id", "_bucket", F.max("_lb").over(wb).alias("_carry")
     )
-    assigned = inside.join(carry, ["device_id", "_bucket"], "left").withColumn(
-        "session_start", F.coalesce("_start", "_carry")
+    return (
+        inside.join(carry, ["device_id", "_bucket"], "left")
+        .withColumn("session_start", F.coalesce("_start", "_carry"))
+        .drop("_start", "_carry", "_brk", "_bucket", "prev_request_id", "prev_ts", "prev_lat", "prev_lon")
     )
+
+
+def summarise_sessions(rows: DataFrame) -> DataFrame:
+    """One row per (device, session_start): last ts, requests and distinct places."""
     place = F.when(
         F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("lat", "lon")
     )
-    return assigned.groupBy("device_id", "session_start").agg(
+    return rows.groupBy("device_id", "session_start").agg(
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct(place).alias("places"),
     )
 
 
+def sessions(
+    requests: DataFrame, gap_minutes: int = 30, bucket_minutes: int = BUCKET_MINUTES
+) -> DataFrame:
+    """Sessions per device: first and last ts, request count and distinct non-NULL places."""
+    return summarise_sessions(session_rows(requests, gap_minutes, bucket_minutes))
+
+
 def _one_row(df: DataFrame, summary: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.lit(1)).join(
         F.broadcast(summary.withColumn("_k", F.lit(1))), "_k"

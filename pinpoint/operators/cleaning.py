@@ -42,11 +42,10 @@ def lowest_ids(df: DataFrame, keys: Sequence[str], id_col: str = "request_id") -
 def rows_with_ids(df: DataFrame, ids: DataFrame, id_col: str = "request_id") -> DataFrame:
     """Rows of ``df`` whose id is in ``ids``, one row per id.
 
-    Repeated deliveries are identical rows, so dropping duplicate ids after the
-    semi-join keeps exactly one copy.  Both steps share the hash partitioning on
-    the id, so the dedup adds no shuffle.
+    Rows sharing an id are identical copies (repeated deliveries), so removing
+    identical rows after the semi-join keeps exactly one copy per id.
     """
-    return df.join(ids, id_col, "left_semi").dropDuplicates([id_col])
+    return df.join(ids, id_col, "left_semi").distinct()
 
 
 def keep_lowest(df: DataFrame, keys: Sequence[str], id_col: str = "request_id") -> DataFrame:

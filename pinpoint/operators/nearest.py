@@ -50,13 +50,21 @@ QLAT, QLON, QEXC = "_qlat", "_qlon", "_qexc"
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """How a search is run; built by :func:`plan_search` from POI statistics."""
+    """How a search is run; built by :func:`plan_search` from POI statistics.
+
+    ``cells`` are the block-lookup cell sides, finest first; ``cell``, ``levels``
+    and ``fan`` shape the pyramid of the exact descent; leftovers scan the whole
+    list instead when ``n <= scan_max``.
+    """
 
     strategy: str
     cell: float = 1.0
     levels: int = 0
     fan: int = 4
     broadcast_index: bool = True
+    cells: tuple = ()
+    n: int = 0
+    scan_max: int = 4096
 
 
 def _poi_stats(pois: DataFrame):
@@ -77,23 +85,35 @@ def plan_search(
     strategy: str = "auto",
     small_max: int = 64,
     cell: float | None = None,
+    lookup_levels: int = 4,
+    lookup_fan: int = 3,
     fan: int = 4,
     top_cells: int = 256,
-    broadcast_entries: int = 2_000_000,
+    broadcast_entries: int = 4_000_000,
+    scan_max: int = 4096,
 ) -> SearchPlan:
-    """Pick a strategy and grid geometry from one aggregate over the POIs."""
+    """Pick a strategy and grid geometry from one aggregate over the POIs.
+
+    The finest cell holds about a quarter POI on average over the central 96%
+    of the POIs' extent (clustered POIs make real blocks denser); each lookup
+    level is ``lookup_fan`` times coarser, and the descent pyramid grows by
+    ``fan`` per level.  The block
+    indexes are broadcast only while their entries (9 per POI per level) fit
+    ``broadcast_entries``; otherwise they are shuffle-joined.
+    """
     st = _poi_stats(pois)
     n = st["n"]
     if n == 0:
         return SearchPlan("empty")
     if strategy == "array" or (strategy == "auto" and n <= small_max):
-        return SearchPlan("array")
+        return SearchPlan("array", n=n)
     if cell is None:
         lat_lo, lat_hi = st["lat_q"]
         lon_lo, lon_hi = st["lon_q"]
         span = max(lat_hi - lat_lo, 1e-6) * max(lon_hi - lon_lo, 1e-6)
-        cell = max(math.sqrt(span / n) * 1.5, 1e-6)
-    # Coarsest level: few enough cells to hand every leftover point the list.
+        cell = max(0.5 * math.sqrt(span / n), 1e-6)
+    cells = tuple(cell * lookup_fan**i for i in range(lookup_levels))
+    # Coarsest pyramid level: few enough cells to hand every leftover point the list.
     ny = (st["lat_max"] - st["lat_min"]) / cell + 2
     nx = (st["lon_max"] - st["lon_min"]) / cell + 2
     levels = 0
@@ -104,7 +124,10 @@ def plan_search(
         cell=cell,
         levels=levels,
         fan=fan,
-        broadcast_index=9 * n <= broadcast_entries,
+        broadcast_index=9 * n * len(cells) <= broadcast_entries,
+        cells=cells,
+        n=n,
+        scan_max=scan_max,
     )
 
 
@@ -131,8 +154,8 @@ def _ranked(cands: Column, k: int, exclude: Column | None) -> Column:
         ),
     )
     if k == 1:
-        best = F.array_min(scored)
-        return F.when(best.isNull(), F.array()).otherwise(F.array(best))
+        # array_compact keeps the expensive minimum referenced once.
+        return F.array_compact(F.array(F.array_min(scored)))
     return F.slice(F.array_sort(scored), 1, k)
 
 
@@ -220,33 +243,57 @@ def _block_index(pois: DataFrame, cell: float) -> DataFrame:
     ).agg(F.collect_list("c").alias("_cands"))
 
 
-def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> DataFrame:
-    g = plan.cell
-    index = _block_index(pois, g)
-    if plan.broadcast_index:
-        index = F.broadcast(index)
-    qy = grid_cell(QLAT, g)
-    qx = grid_cell(QLON, g)
-    fast = q.withColumns({"_cy": F.when(valid, qy), "_cx": F.when(valid, qx)})
-    fast = fast.join(index, ["_cy", "_cx"], "left")
-    fast = fast.withColumn("_fast", _ranked(F.col("_cands"), k, exclude)).drop("_cands")
-
+def _block_settles(g: float, cy: str, cx: str, kth: Column, tolerance: float) -> Column:
+    """The k-th candidate is nearer than any POI outside the 3x3 block of side ``g``."""
     glit = F.lit(g)
     edge = F.least(
-        F.col(QLAT) - (F.col("_cy") - 1) * glit,
-        (F.col("_cy") + 2) * glit - F.col(QLAT),
-        F.col(QLON) - (F.col("_cx") - 1) * glit,
-        (F.col("_cx") + 2) * glit - F.col(QLON),
+        F.col(QLAT) - (F.col(cy) - 1) * glit,
+        (F.col(cy) + 2) * glit - F.col(QLAT),
+        F.col(QLON) - (F.col(cx) - 1) * glit,
+        (F.col(cx) + 2) * glit - F.col(QLON),
     ) - F.lit(1e-9) * (F.abs(F.col(QLAT)) + F.abs(F.col(QLON)) + glit)
-    kth = F.get(F.col("_fast"), k - 1)["distance"]
     settled = (kth <= edge + F.lit(tolerance)) if tolerance > 0 else (kth < edge)
-    fast = fast.withColumn("_settled", valid & F.coalesce(settled, F.lit(False))).drop(
-        "_cy", "_cx"
-    )
+    return F.coalesce(settled, F.lit(False))
+
+
+def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> DataFrame:
+    """Block lookups from the finest level up, then an exact search for the rest.
+
+    Level ``i`` joins the block index of side ``cells[i]`` only for rows that
+    no finer level settled (the join condition carries ``NOT settled``), so a
+    row pays for one dense block at most.
+    """
+    fast = q.withColumns({"_fast": F.array().cast(_RESULT_TYPE), "_settled": F.lit(False)})
+    for i, g in enumerate(plan.cells):
+        index = _block_index(pois, g).withColumnsRenamed(
+            {"_cy": f"_iy{i}", "_cx": f"_ix{i}", "_cands": f"_c{i}"}
+        )
+        if plan.broadcast_index:
+            index = F.broadcast(index)
+        open_row = valid & ~F.col("_settled")
+        fast = fast.withColumns(
+            {f"_y{i}": F.when(open_row, grid_cell(QLAT, g)), f"_x{i}": F.when(open_row, grid_cell(QLON, g))}
+        )
+        cond = (F.col(f"_y{i}") == F.col(f"_iy{i}")) & (F.col(f"_x{i}") == F.col(f"_ix{i}"))
+        fast = fast.join(index, cond, "left")
+        fast = fast.withColumn(f"_r{i}", _ranked(F.col(f"_c{i}"), k, exclude))
+        kth = F.get(F.col(f"_r{i}"), k - 1)["distance"]
+        settles = F.col(f"_y{i}").isNotNull() & _block_settles(g, f"_y{i}", f"_x{i}", kth, tolerance)
+        fast = fast.withColumns(
+            {
+                "_fast": F.when(settles, F.col(f"_r{i}")).otherwise(F.col("_fast")),
+                "_settled": F.col("_settled") | settles,
+            }
+        ).drop(f"_iy{i}", f"_ix{i}", f"_c{i}", f"_r{i}", f"_y{i}", f"_x{i}")
+    # Materialise once: the leftover search and the final rows both read it.
+    fast = cut_lineage(fast)
 
     keys = [QLAT, QLON] + ([QEXC] if exclude is not None else [])
     leftover = fast.where(valid & ~F.col("_settled")).select(*keys).distinct()
-    found = _descent(leftover, pois, plan, k, exclude is not None, keys)
+    if plan.n <= plan.scan_max:
+        found = _scan_all(leftover, pois, k, exclude is not None, keys)
+    else:
+        found = _descent(leftover, pois, plan, k, exclude is not None, keys)
     found = cut_lineage(found)
     n_found = found.count()
     if n_found == 0:
@@ -269,6 +316,15 @@ def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> Dat
     return out.drop("_fast", "_settled", "_best", *["_f" + c for c in keys])
 
 
+def _scan_all(leftover, pois, k, excluding: bool, keys) -> DataFrame:
+    """Exact k-nearest for leftover places against the whole (bounded) POI list."""
+    index = pois.agg(F.collect_list(_candidate()).alias("_cands"))
+    exclude = F.col(QEXC) if excluding else None
+    return _one_row_lookup(leftover, index).select(
+        *keys, _ranked(F.col("_cands"), k, exclude).alias("_best")
+    )
+
+
 def _cell_boxes(pois: DataFrame, plan: SearchPlan) -> DataFrame:
     """Per level and cell: POI bounding box, count and parent cell."""
     base = pois.select(
@@ -329,21 +385,39 @@ def _descent(leftover, pois, plan: SearchPlan, k, excluding: bool, keys) -> Data
         ),
     )
     ordered = F.array_sort(scored)
-    bound = F.aggregate(
-        ordered,
-        F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("u")),
-        lambda s, b: F.struct(
-            (s["acc"] + b["n"]).alias("acc"),
-            F.when(s["u"].isNull() & (s["acc"] + b["n"] >= need), b["ub"])
-            .otherwise(s["u"])
-            .alias("u"),
-        ),
-    )["u"]
-    pairs = _one_row_lookup(leftover, top).select(
-        *keys, F.explode(ordered).alias("c"), bound.alias("u")
+
+    def bound_of(cells: Column) -> Column:
+        """Smallest box bound that already covers ``need`` POIs (cells sorted by it)."""
+        return F.aggregate(
+            cells,
+            F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("double").alias("u")),
+            lambda s, b: F.struct(
+                (s["acc"] + b["n"]).alias("acc"),
+                F.when(s["u"].isNull() & (s["acc"] + b["n"] >= need), b["ub"])
+                .otherwise(s["u"])
+                .alias("u"),
+            ),
+        )["u"]
+    # The bound and the kept cells are computed once per point, before the
+    # explode, so the array work is not repeated for every generated row.
+    scored_top = _one_row_lookup(leftover, top).select(*keys, ordered.alias("_cells"))
+    bounded = scored_top.select(
+        *keys,
+        F.col("_cells"),
+        bound_of(F.col("_cells")).alias("u"),
+    )
+    kept = bounded.select(
+        *keys,
+        F.filter(
+            F.col("_cells"), lambda c: F.col("u").isNull() | (c["lb"] <= F.col("u"))
+        ).alias("_keep"),
     )
-    pairs = pairs.where(F.col("u").isNull() | (F.col("c.lb") <= F.col("u"))).select(
-        *keys, F.col("c.cy").alias("py"), F.col("c.cx").alias("px")
+    # explode_outer: an inner explode makes the optimizer infer a size filter
+    # that re-inlines the array expressions below the projections.
+    pairs = (
+        kept.select(*keys, F.explode_outer("_keep").alias("c"))
+        .where(F.col("c").isNotNull())
+        .select(*keys, F.col("c.cy").alias("py"), F.col("c.cx").alias("px"))
     )
 
     # Lower levels: expand the surviving cells, bound, prune.
@@ -447,7 +521,8 @@ def k_nearest(
         plan=plan,
         **plan_options,
     )
-    return out.select(*key_cols, F.posexplode(RESULT).alias("_pos", "_c")).select(
+    exploded = out.select(*key_cols, F.posexplode_outer(RESULT).alias("_pos", "_c"))
+    return exploded.where(F.col("_c").isNotNull()).select(
         *key_cols,
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_c.poi_id").alias("poi_id"),

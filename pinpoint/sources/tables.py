@@ -41,10 +41,11 @@ def read_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id.
 
-    A re-delivered request repeats its whole row, so any copy will do; keeping
-    the least full row makes the choice deterministic.
+    A re-delivered request repeats its whole row, so removing identical rows
+    leaves one copy per request.  ``distinct`` plans as a hash aggregate that
+    combines copies on the map side.
     """
-    return requests.dropDuplicates(["request_id"])
+    return requests.distinct()
 
 
 def type_pois(poi: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def _first_arrival(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
     return rows.join(
         first.select(F.col("_first.request_id").alias("request_id")), "request_id", "left_semi"
-    ).dropDuplicates(["request_id"])
+    ).distinct()
 
 
 def _not_seen(rows: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:

@@ -4,8 +4,8 @@ Country, province and city arrive as free text that differs in case,
 surrounding white space and Unicode form (composed or decomposed accents).  The
 grouping key is the value trimmed of surrounding white space, put in Unicode
 NFC form and upper-cased.  Spark has no built-in Unicode normalisation, so the
-key is computed in an Arrow-batched pandas UDF; each batch normalises only its
-distinct values.
+key is computed in an Arrow-batched pandas UDF; each batch normalises each
+distinct value once.
 """
 
 from __future__ import annotations
@@ -24,8 +24,17 @@ def _normaliser():
         return unicodedata.normalize("NFC", value.strip()).upper()
 
     def normalise_batch(values: pd.Series) -> pd.Series:
-        mapping = {v: normalise_one(v) for v in values.dropna().unique()}
-        return values.map(mapping)
+        cache: dict[str, str] = {}
+        out = []
+        for v in values.tolist():
+            if not isinstance(v, str):
+                out.append(None)
+                continue
+            key = cache.get(v)
+            if key is None:
+                key = cache[v] = normalise_one(v)
+            out.append(key)
+        return pd.Series(out, dtype=object)
 
     return F.pandas_udf(normalise_batch, "string")
 

@@ -227,9 +227,13 @@ def repeated_places(requests: DataFrame, share: float = 0.001, at_least: int = 2
     hot = _one_row(per, total).where(
         (F.col("requests") >= F.lit(share) * F.col("_n")) & (F.col("requests") >= at_least)
     )
-    dev = placed.where(F.col("device_id").isNotNull()).join(
-        hot.select("lat", "lon"), ["lat", "lon"], "left_semi"
-    )
+    # At most 1 / share places can each hold ``share`` of the requests: a proven
+    # bound, so the hot places are broadcast to the request rows.
+    bound = int(1 / share) + 1
+    hot_places = hot.select("lat", "lon")
+    if bound <= 1_000_000:
+        hot_places = F.broadcast(hot_places)
+    dev = placed.where(F.col("device_id").isNotNull()).join(hot_places, ["lat", "lon"], "left_semi")
     per_dev = dev.groupBy("lat", "lon", "device_id").agg(F.count(F.lit(1)).alias("_c"))
     top = per_dev.groupBy("lat", "lon").agg(
         F.max(F.struct(F.col("_c"), (-F.col("device_id")).alias("_neg"))).alias("_b")

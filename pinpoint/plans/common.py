@@ -17,12 +17,34 @@ def typed_pois(spark: SparkSession, source_dir: str) -> tuple[DataFrame, int]:
     return pois, pois.count()
 
 
-def cleaned_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_requests(read_requests(spark, source_dir))
+CLEANING_KEYS = ("request_id", "ts", "lat", "lon")
 
 
-def all_distinct_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_requests(read_requests(spark, source_dir))
+def _columns(spark: SparkSession, source_dir: str, cols) -> DataFrame:
+    requests = read_requests(spark, source_dir)
+    return requests if cols is None else requests.select(*cols)
+
+
+def cleaned_requests(spark: SparkSession, source_dir: str, cols=None) -> DataFrame:
+    """Cleaned requests with only ``cols`` (all columns when None).
+
+    Cleaning needs request_id, ts, lat and lon; narrowing the columns before
+    cleaning lets the Parquet scan read only what the job uses.
+    """
+    if cols is not None:
+        cols = list(dict.fromkeys([*CLEANING_KEYS, *cols]))
+    return clean_requests(_columns(spark, source_dir, cols))
+
+
+def all_distinct_requests(spark: SparkSession, source_dir: str, cols=None) -> DataFrame:
+    """One row per request_id with only ``cols`` (request_id always included).
+
+    Repeated deliveries are identical rows, so removing duplicates over any
+    column subset that includes request_id leaves one row per request.
+    """
+    if cols is not None:
+        cols = list(dict.fromkeys(["request_id", *cols]))
+    return distinct_requests(_columns(spark, source_dir, cols))
 
 
 def label(requests: DataFrame, pois: DataFrame, **options) -> DataFrame:
@@ -34,5 +56,6 @@ def label(requests: DataFrame, pois: DataFrame, **options) -> DataFrame:
 def labelled_cleaned(spark: SparkSession, source_dir: str, **options) -> tuple[DataFrame, DataFrame, int]:
     """Cleaned requests labelled to their nearest usable POI, the typed POIs and their count."""
     pois, n = typed_pois(spark, source_dir)
-    labelled = label(cleaned_requests(spark, source_dir), pois, **options)
+    cleaned = cleaned_requests(spark, source_dir, ["device_id"])
+    labelled = label(cleaned, pois, **options)
     return labelled, pois, n

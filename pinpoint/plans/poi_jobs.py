@@ -72,21 +72,21 @@ def label_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_poi_float32(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labels measured from request coordinates narrowed to 32-bit floats."""
     pois, _ = typed_pois(spark, source_dir)
-    labelled = label(cleaned_requests(spark, source_dir), pois, narrow=True)
+    labelled = label(cleaned_requests(spark, source_dir, []), pois, narrow=True)
     return labelled.select("request_id", "lat", "lon", "poi_id", "poi_ord", "distance")
 
 
 def approx_nearest_poi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labels at most 0.01 degrees farther than the nearest POI, with exact distances."""
     pois, _ = typed_pois(spark, source_dir)
-    labelled = label(cleaned_requests(spark, source_dir), pois, tolerance=0.01)
+    labelled = label(cleaned_requests(spark, source_dir, []), pois, tolerance=0.01)
     return labelled.select("request_id", "poi_id", "distance")
 
 
 def k_nearest_pois(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three nearest usable POIs of every cleaned request with coordinates."""
     pois, _ = typed_pois(spark, source_dir)
-    placed = cleaned_requests(spark, source_dir).where(is_present("lat", "lon"))
+    placed = cleaned_requests(spark, source_dir, []).where(is_present("lat", "lon"))
     ranked = nearest.k_nearest(placed, usable_pois(pois), 3, ["request_id"])
     return ranked.select("request_id", "rank", "poi_id", "distance")
 
@@ -95,7 +95,7 @@ def pois_within_radius(spark: SparkSession, source_dir: str) -> DataFrame:
     """Range join: every usable POI within 0.05 degrees of each cleaned request."""
     pois, _ = typed_pois(spark, source_dir)
     pairs = nearest.within_radius(
-        cleaned_requests(spark, source_dir), usable_pois(pois), 0.05, ["request_id"]
+        cleaned_requests(spark, source_dir, []), usable_pois(pois), 0.05, ["request_id"]
     )
     return pairs.select("request_id", "poi_id", "distance")
 
@@ -225,7 +225,8 @@ def poi_distance_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def _labelled_all(spark: SparkSession, source_dir: str, with_device: bool = False):
     """All distinct requests with usable coordinates, labelled (no cleaning)."""
     pois, n = typed_pois(spark, source_dir)
-    rows = all_distinct_requests(spark, source_dir).where(is_present("lat", "lon"))
+    rows = all_distinct_requests(spark, source_dir, ["ts", "device_id", "lat", "lon"])
+    rows = rows.where(is_present("lat", "lon"))
     if with_device:
         rows = rows.where(F.col("device_id").isNotNull())
     return label(rows, pois), n
@@ -258,7 +259,7 @@ def device_home_poi(spark: SparkSession, source_dir: str) -> DataFrame:
 def poi_catchment_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and share of each POI's requests by normalised city."""
     pois, _ = typed_pois(spark, source_dir)
-    labelled = label(cleaned_requests(spark, source_dir), pois)
+    labelled = label(cleaned_requests(spark, source_dir, ["city"]), pois)
     per_raw = labelled.where(F.col("poi_id").isNotNull()).groupBy("poi_id", "city").agg(
         F.count(F.lit(1)).alias("n")
     )

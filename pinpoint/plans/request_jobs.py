@@ -11,50 +11,58 @@ from pinpoint.functions.geo import is_finite
 from pinpoint.operators import activity, quality
 from pinpoint.plans.common import all_distinct_requests, cleaned_requests
 
+DEVICE_COLUMNS = ["device_id", "ts", "lat", "lon"]
+
 
 def top_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten busiest devices with their share of all requests and distinct places."""
-    return activity.top_devices(all_distinct_requests(spark, source_dir), 10)
+    return activity.top_devices(
+        all_distinct_requests(spark, source_dir, ["device_id", "lat", "lon"]), 10
+    )
 
 
 def approx_top_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Devices sending at least 1% of requests, from mergeable one-pass summaries."""
-    return activity.heavy_hitters(all_distinct_requests(spark, source_dir))
+    return activity.heavy_hitters(all_distinct_requests(spark, source_dir, ["device_id"]))
 
 
 def device_request_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time and distance since the same device's previous request."""
-    return activity.request_gaps(all_distinct_requests(spark, source_dir))
+    return activity.request_gaps(all_distinct_requests(spark, source_dir, DEVICE_COLUMNS))
 
 
 def device_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Device sessions split by more than 30 minutes of silence."""
-    return activity.sessions(all_distinct_requests(spark, source_dir), gap_minutes=30)
+    return activity.sessions(
+        all_distinct_requests(spark, source_dir, DEVICE_COLUMNS), gap_minutes=30
+    )
 
 
 def repeated_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places used by at least 0.1% of placed requests, with their devices."""
-    return activity.repeated_places(all_distinct_requests(spark, source_dir))
+    return activity.repeated_places(all_distinct_requests(spark, source_dir, DEVICE_COLUMNS))
 
 
 def request_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned requests and distinct devices per 0.1-degree cell."""
-    return activity.grid_density(cleaned_requests(spark, source_dir), 10)
+    return activity.grid_density(cleaned_requests(spark, source_dir, ["device_id"]), 10)
 
 
 def request_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily data-quality counts by arrival date."""
-    return quality.quality_report(all_distinct_requests(spark, source_dir))
+    return quality.quality_report(
+        all_distinct_requests(spark, source_dir, [*DEVICE_COLUMNS, "received_at"])
+    )
 
 
 def city_request_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests by normalised country and city with subtotals and a grand total."""
-    return quality.city_rollup(all_distinct_requests(spark, source_dir))
+    return quality.city_rollup(all_distinct_requests(spark, source_dir, ["country", "city"]))
 
 
 def city_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw spellings behind each normalised city name."""
-    return quality.city_spellings(all_distinct_requests(spark, source_dir))
+    return quality.city_spellings(all_distinct_requests(spark, source_dir, ["city"]))
 
 
 def request_hotspots(spark: SparkSession, source_dir: str, k: int = 8, seed: int = 7) -> DataFrame:
@@ -63,7 +71,7 @@ def request_hotspots(spark: SparkSession, source_dir: str, k: int = 8, seed: int
     Only requests with finite, in-range degrees take part.  Output: one row per
     centre with its coordinates and the number of requests it attracts.
     """
-    placed = cleaned_requests(spark, source_dir).where(
+    placed = cleaned_requests(spark, source_dir, []).where(
         is_finite("lat") & is_finite("lon") & (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
     ).select("lat", "lon")
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(placed)

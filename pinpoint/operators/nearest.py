@@ -256,64 +256,86 @@ def _block_settles(g: float, cy: str, cx: str, kth: Column, tolerance: float) ->
     return F.coalesce(settled, F.lit(False))
 
 
+def _lookup_level(rows, pois, i: int, g: float, k, exclude, tolerance, valid, broadcast: bool):
+    """Join one block index and settle the rows whose k-th candidate beats the block edge."""
+    index = _block_index(pois, g).withColumnsRenamed(
+        {"_cy": f"_iy{i}", "_cx": f"_ix{i}", "_cands": f"_c{i}"}
+    )
+    if broadcast:
+        index = F.broadcast(index)
+    open_row = valid & ~F.col("_settled")
+    rows = rows.withColumns(
+        {
+            f"_y{i}": F.when(open_row, grid_cell(QLAT, g)),
+            f"_x{i}": F.when(open_row, grid_cell(QLON, g)),
+        }
+    )
+    cond = (F.col(f"_y{i}") == F.col(f"_iy{i}")) & (F.col(f"_x{i}") == F.col(f"_ix{i}"))
+    rows = rows.join(index, cond, "left")
+    rows = rows.withColumn(f"_r{i}", _ranked(F.col(f"_c{i}"), k, exclude))
+    kth = F.get(F.col(f"_r{i}"), k - 1)["distance"]
+    settles = F.col(f"_y{i}").isNotNull() & _block_settles(g, f"_y{i}", f"_x{i}", kth, tolerance)
+    return rows.withColumns(
+        {
+            "_fast": F.when(settles, F.col(f"_r{i}")).otherwise(F.col("_fast")),
+            "_settled": F.col("_settled") | settles,
+        }
+    ).drop(f"_iy{i}", f"_ix{i}", f"_c{i}", f"_r{i}", f"_y{i}", f"_x{i}")
+
+
 def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> DataFrame:
     """Block lookups from the finest level up, then an exact search for the rest.
 
-    Level ``i`` joins the block index of side ``cells[i]`` only for rows that
-    no finer level settled (the join condition carries ``NOT settled``), so a
-    row pays for one dense block at most.
+    With broadcast indexes every level is a map-side lookup in one pass; a level
+    only scores rows that no finer level settled.  With indexes too large to
+    broadcast, each level is a shuffle join fed only the still-unsettled rows
+    (settled rows never travel again, and no NULL join keys pile up in one
+    partition), each level's output checkpointed.  Leftovers then get the exact
+    search, and only they are joined with its result.
     """
-    fast = q.withColumns({"_fast": F.array().cast(_RESULT_TYPE), "_settled": F.lit(False)})
-    for i, g in enumerate(plan.cells):
-        index = _block_index(pois, g).withColumnsRenamed(
-            {"_cy": f"_iy{i}", "_cx": f"_ix{i}", "_cands": f"_c{i}"}
-        )
-        if plan.broadcast_index:
-            index = F.broadcast(index)
-        open_row = valid & ~F.col("_settled")
-        fast = fast.withColumns(
-            {f"_y{i}": F.when(open_row, grid_cell(QLAT, g)), f"_x{i}": F.when(open_row, grid_cell(QLON, g))}
-        )
-        cond = (F.col(f"_y{i}") == F.col(f"_iy{i}")) & (F.col(f"_x{i}") == F.col(f"_ix{i}"))
-        fast = fast.join(index, cond, "left")
-        fast = fast.withColumn(f"_r{i}", _ranked(F.col(f"_c{i}"), k, exclude))
-        kth = F.get(F.col(f"_r{i}"), k - 1)["distance"]
-        settles = F.col(f"_y{i}").isNotNull() & _block_settles(g, f"_y{i}", f"_x{i}", kth, tolerance)
-        fast = fast.withColumns(
-            {
-                "_fast": F.when(settles, F.col(f"_r{i}")).otherwise(F.col("_fast")),
-                "_settled": F.col("_settled") | settles,
-            }
-        ).drop(f"_iy{i}", f"_ix{i}", f"_c{i}", f"_r{i}", f"_y{i}", f"_x{i}")
-    # Materialise once: the leftover search and the final rows both read it.
-    fast = cut_lineage(fast)
+    start = q.withColumns({"_fast": F.array().cast(_RESULT_TYPE), "_settled": F.lit(False)})
+    pending = ~F.col("_settled") & valid
+    if plan.broadcast_index:
+        fast = start
+        for i, g in enumerate(plan.cells):
+            fast = _lookup_level(fast, pois, i, g, k, exclude, tolerance, valid, True)
+        # Materialise once: the leftover search and the final rows both read it.
+        fast = cut_lineage(fast)
+        done, rest = fast.where(~pending), fast.where(pending)
+    else:
+        current = cut_lineage(start)
+        parts = [current.where(~valid)]
+        current = current.where(valid)
+        for i, g in enumerate(plan.cells):
+            current = cut_lineage(
+                _lookup_level(current, pois, i, g, k, exclude, tolerance, valid, False)
+            )
+            parts.append(current.where(F.col("_settled")))
+            current = current.where(~F.col("_settled"))
+        done = parts[0]
+        for part in parts[1:]:
+            done = done.unionByName(part)
+        rest = current
 
     keys = [QLAT, QLON] + ([QEXC] if exclude is not None else [])
-    leftover = fast.where(valid & ~F.col("_settled")).select(*keys).distinct()
+    leftover = rest.select(*keys).distinct()
     if plan.n <= plan.scan_max:
         found = _scan_all(leftover, pois, k, exclude is not None, keys)
     else:
         found = _descent(leftover, pois, plan, k, exclude is not None, keys)
     found = cut_lineage(found)
     n_found = found.count()
+    settled = done.withColumn(RESULT, F.when(valid, F.col("_fast")).otherwise(F.array()))
+    settled = settled.drop("_fast", "_settled")
     if n_found == 0:
-        out = fast.withColumn(RESULT, F.when(valid, F.col("_fast")).otherwise(F.array()))
-        return out.drop("_fast", "_settled")
+        return settled
 
-    renamed = found.select(*[F.col(c).alias("_f" + c) for c in keys], F.col("_best"))
     if n_found <= 1_000_000:
-        renamed = F.broadcast(renamed)
-    cond = ~F.col("_settled")
-    for c in keys:
-        cond = cond & (F.col(c) == F.col("_f" + c))
-    out = fast.join(renamed, cond, "left")
-    out = out.withColumn(
-        RESULT,
-        F.when(F.col("_settled"), F.col("_fast"))
-        .when(valid, F.coalesce(F.col("_best"), F.array()))
-        .otherwise(F.array()),
+        found = F.broadcast(found)
+    searched = rest.join(found, keys, "left").withColumn(
+        RESULT, F.coalesce(F.col("_best"), F.array())
     )
-    return out.drop("_fast", "_settled", "_best", *["_f" + c for c in keys])
+    return settled.unionByName(searched.drop("_fast", "_settled", "_best"))
 
 
 def _scan_all(leftover, pois, k, excluding: bool, keys) -> DataFrame:

@@ -89,7 +89,7 @@ def test_daily_merge_equals_cleaning_and_replays_harmlessly(spark):
     assert _rows(merged, ["request_id"]) == _rows(expected, ["request_id"])
     day = dt.date(2026, 3, 2)
     again = ingest_jobs.merge_batch(
-        spark, root, df.where("to_date(received_at) = date'2026-03-02'"), day
+        spark, root, df.where("to_date(received_at) = date'2026-03-02'"), day, report=True
     )
     assert again == {"inserted": 0, "replaced": 0, "deleted": 0}
     latest = ingest_jobs._latest(spark, root, "cleaned")

@@ -331,7 +331,7 @@ typed_pois AS (
 usable AS (SELECT poi_id, poi_ord, lat, lon FROM typed_pois WHERE lat IS NOT NULL AND lon IS NOT NULL)"""
 
 
-def _labels_cte(source: str, name: str = "labelled", narrow: bool = False) -> str:
+def labels_cte(source: str, name: str = "labelled", narrow: bool = False) -> str:
     qlat = "CAST(CAST(q.lat AS FLOAT) AS DOUBLE)" if narrow else "q.lat"
     qlon = "CAST(CAST(q.lon AS FLOAT) AS DOUBLE)" if narrow else "q.lon"
     return f"""
@@ -364,7 +364,7 @@ profile AS (
 scored AS (SELECT * FROM profile WHERE density IS NOT NULL)"""
 
 WITH_LABELS = (
-    "WITH " + CLEANED_REQUESTS_CTE + "," + TYPED_POIS_CTE + "," + _labels_cte("cleaned")
+    "WITH " + CLEANED_REQUESTS_CTE + "," + TYPED_POIS_CTE + "," + labels_cte("cleaned")
 )
 WITH_PROFILE = WITH_LABELS + "," + PROFILE_CTE
 
@@ -422,7 +422,7 @@ NEAREST_POI_FLOAT32_SQL = (
     + ","
     + TYPED_POIS_CTE
     + ","
-    + _labels_cte("cleaned", narrow=True)
+    + labels_cte("cleaned", narrow=True)
     + "\nSELECT request_id, lat, lon, poi_id, poi_ord, distance FROM labelled"
 )
 
@@ -432,7 +432,7 @@ K_NEAREST_POIS_SQL = (
     + ","
     + TYPED_POIS_CTE
     + ","
-    + _labels_cte("cleaned")
+    + labels_cte("cleaned")
     + """
 SELECT request_id, CAST(rn AS INTEGER) AS rank, poi_id, distance FROM labelled_ranked WHERE rn <= 3"""
 )
@@ -443,7 +443,7 @@ POIS_WITHIN_RADIUS_SQL = (
     + ","
     + TYPED_POIS_CTE
     + ","
-    + _labels_cte("cleaned")
+    + labels_cte("cleaned")
     + "\nSELECT request_id, poi_id, distance FROM labelled_ranked WHERE distance <= 0.05"
 )
 
@@ -659,7 +659,7 @@ ALL_PLACED_LABELS = (
     + """,
 placed AS (SELECT DISTINCT * FROM request_log WHERE lat IS NOT NULL AND lon IS NOT NULL
            AND NOT isnan(lat) AND NOT isnan(lon)),"""
-    + _labels_cte("placed")
+    + labels_cte("placed")
 )
 
 DEVICE_HOME_POI_SQL = (

@@ -2,8 +2,9 @@
 
 Everything a job writes goes under the shared folder that the cluster names in
 ``spark.checkpoint.dir`` (or under ``pinpoint.output.dir`` when that is set), so
-that lost executors and restarted drivers find the same files.  Nothing is ever
-written to a machine-local temporary folder.
+that lost executors and restarted drivers find the same files.  On a cluster the
+setting is required; only a local-mode session without it gets a fresh local
+folder, which is shared there because every task runs on the one machine.
 """
 
 from __future__ import annotations

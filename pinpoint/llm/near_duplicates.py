@@ -26,11 +26,15 @@ from pinpoint.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-SKETCH = 128
+SKETCH = 256
 TREES = 10
+#: The first values of a sketch are kept whole to branch on; of all, one byte is compared.
+WHOLE = 40
 BRANCHES = 2
 LEAF = 500
-MAX_DEPTH = 8
+MAX_DEPTH = 3
+#: Four standard deviations of a sketch's estimate at the threshold.
+SKETCH_ERROR = 0.09
 
 _factors = np.random.default_rng(3).integers(1, 2**32, SKETCH, dtype=np.uint32) | np.uint32(1)
 _shifts = np.random.default_rng(4).integers(1, 2**32, SKETCH, dtype=np.uint32)
@@ -62,20 +66,22 @@ def sketch_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, once, twice, sketches = [], [], [], []
+            sizes, once, twice, sketches, marks = [], [], [], [], []
             for s in _shingle_sets(batch.column(1)):
                 sizes.append(len(s))
                 once.append(int(s.sum(dtype=np.uint64).view(np.int64)))
                 twice.append(int(np.bitwise_xor.reduce(s * s, initial=np.uint64(0)).view(np.int64)))
-                sketches.append(_sketch(s).view(np.int32))
+                least = _sketch(s)
+                sketches.append(least[:WHOLE].view(np.int32))
+                marks.append(least.astype(np.uint8).tobytes())
             flat = np.concatenate(sketches) if sketches else np.empty(0, np.int32)
-            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, SKETCH, dtype=np.int32), pa.array(flat))
+            lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, WHOLE, dtype=np.int32), pa.array(flat))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(once, pa.int64()), pa.array(twice, pa.int64()), lists],
-                ["key", "n_shingles", "sum", "mix", "sketch"],
+                [batch.column(0), *[pa.array(x, pa.int64()) for x in (sizes, once, twice)], lists, pa.array(marks, pa.binary())],
+                ["key", "n_shingles", "sum", "mix", "sketch", "marks"],
             )
 
-    schema = "key long, n_shingles long, sum long, mix long, sketch array<int>"
+    schema = "key long, n_shingles long, sum long, mix long, sketch array<int>, marks binary"
     return docs.select(F.col(key).cast("long").alias("key"), text).mapInArrow(sketched, schema)
 
 
@@ -92,7 +98,7 @@ def _small_nodes(sketches: DataFrame) -> DataFrame:
         large = grown.where(F.col("size") > LEAF).select("node", "key")
         if large.isEmpty():
             return done
-        chosen = [F.pmod(F.xxhash64("node", F.lit(b)), F.lit(SKETCH)).cast("int") for b in range(BRANCHES)]
+        chosen = [F.pmod(F.xxhash64("node", F.lit(b)), F.lit(WHOLE - TREES)).cast("int") + TREES for b in range(BRANCHES)]
         children = F.array(*[F.xxhash64("node", F.lit(b), F.get("sketch", c)) for b, c in enumerate(chosen)])
         grown = large.join(sketches.select("key", "sketch"), "key").select("key", F.explode(children).alias("node")).distinct()
     # Sets that still agree after so many choices are alike throughout.  They are dealt into
@@ -102,44 +108,49 @@ def _small_nodes(sketches: DataFrame) -> DataFrame:
     return done.unionByName(dealt)
 
 
-def _similar_in_node(keys: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """The pairs of a node whose sketches suggest a link.
+def _similar_in_node(keys: np.ndarray, sketches: np.ndarray, groups: np.ndarray, every: bool) -> list[tuple[int, int]]:
+    """The pairs of a node whose sketches suggest a link, other than those in one group already.
 
-    Pairs that are all but surely linked are cut down to a tree that connects them, and
-    others are left out where that tree connects them already.
+    Unless ``every`` one is wanted, each pair found joins its two groups, which leaves the
+    pairs, best first, that connect what is alike.
     """
-    least, sure = SIMILAR_PERCENT / 100 - 0.13, SIMILAR_PERCENT / 100 + 0.12
-    group, found, maybe = np.arange(len(keys)), [], []
+    groups, found = groups.copy(), []
     for i in range(len(keys) - 1):
         alike = (sketches[i + 1 :] == sketches[i]).mean(axis=1)
-        for j in np.flatnonzero(alike >= least) + i + 1:
-            if alike[j - i - 1] < sure:
-                maybe.append((i, j))
-            elif group[i] != group[j]:
-                group[group == group[j]] = group[i]
-                found.append((i, j))
-    found += [(i, j) for i, j in maybe if group[i] != group[j]]
+        near = (alike >= SIMILAR_PERCENT / 100 - SKETCH_ERROR) & (groups[i + 1 :] != groups[i])
+        if every:
+            found += [(i, j) for j in np.flatnonzero(near) + i + 1]
+        while near.any() and not every:
+            j = i + 1 + int(np.where(near, alike, 0).argmax())
+            groups[groups == groups[j]] = groups[i]
+            found.append((i, j))
+            near &= groups[i + 1 :] != groups[i]
     return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in found]
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the documents of each node; rows come ordered by node, and a node may span batches."""
-    held = None
-    for batch in batches:
-        nodes, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        sketches = batch.column(2).flatten().to_numpy().reshape(-1, SKETCH)
-        if held:
-            nodes, keys, sketches = (np.concatenate(x) for x in zip(held, (nodes, keys, sketches)))
-        edges = np.concatenate([[0], np.flatnonzero(nodes[1:] != nodes[:-1]) + 1, [len(nodes)]])
-        held = tuple(x[edges[-2] :] for x in (nodes, keys, sketches))
-        yield _pairs(keys, sketches, edges[:-1])
-    if held:
-        yield _pairs(held[1], held[2], np.array([0, len(held[1])]))
+def similar_pairs(nodes: DataFrame, every: bool) -> DataFrame:
+    """``a`` and ``b``, once each, for the similar pairs of all nodes (``node``, ``key``, ``label``, ``marks``)."""
 
+    def pairs(keys: np.ndarray, labels: np.ndarray, sketches: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
+        spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:]) if b - a > 1]
+        found = {p for s in spans for p in _similar_in_node(keys[s], sketches[s], labels[s], every)}
+        return pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-def _pairs(keys: np.ndarray, sketches: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
-    pairs = {p for a, b in zip(edges[:-1], edges[1:]) if b - a > 1 for p in _similar_in_node(keys[a:b], sketches[a:b])}
-    return pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = tuple(batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            rows += (np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, SKETCH),)
+            if held:
+                rows = tuple(np.concatenate(x) for x in zip(held, rows))
+            edges = np.concatenate([[0], np.flatnonzero(rows[0][1:] != rows[0][:-1]) + 1])
+            held = tuple(x[edges[-1] :] for x in rows)  # a node may go on in the next batch
+            yield pairs(*rows[1:], edges)
+        if held:
+            yield pairs(*held[1:], np.array([0, len(held[0])]))
+
+    together = nodes.select("node", "key", "label", "marks").repartition("node").sortWithinPartitions("node")
+    return together.mapInArrow(compared, "a long, b long").distinct()
 
 
 def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -155,6 +166,25 @@ def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("key", text).mapInArrow(sets, "key long, shingles array<long>")
 
 
+def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` that the full sets of their texts link, as ``src`` and ``dst``."""
+    pairs = cut_lineage(pairs)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = cut_lineage(shingle_sets(texts.join(paired, "key", "left_semi")))
+    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").join(
+        sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"
+    )
+    measured = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("shared"))
+    linked = 100 * F.col("shared") >= SIMILAR_PERCENT * (F.col("m") + F.col("n") - F.col("shared"))
+    return cut_lineage(measured.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
+def link_groups(links: DataFrame) -> DataFrame:
+    """``first`` and ``component_id``: the smallest key that links lead to, for every linked key."""
+    linked = links.select(F.explode(F.array("src", "dst")).alias("task_id")).distinct().withColumn("dag_id", F.lit(0))
+    return cut_lineage(components(links, linked).select(F.col("task_id").alias("first"), "component_id"))
+
+
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``SIMILAR_PERCENT`` percent.
 
@@ -166,25 +196,19 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     sketches = cut_lineage(sketch_documents(docs, key, text))
     same = ["n_shingles", "sum", "mix"]
     classes = cut_lineage(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("key").alias("first")))
-    single = sketches.join(classes.select(F.col("first").alias("key")), "key", "left_semi").select("key", "sketch").dropDuplicates(["key"])
+    single = sketches.join(classes.select(F.col("first").alias("key")), "key", "left_semi").select("key", "sketch", "marks").dropDuplicates(["key"])
     single = cut_lineage(single)
-    nodes = _small_nodes(single).join(single, "key").select("node", "key", "sketch")
-    together = nodes.repartition("node").sortWithinPartitions("node")
-    pairs = cut_lineage(together.mapInArrow(_compare_nodes, "a long, b long").distinct())
-    paired = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = docs.select(F.col(key).cast("long").alias("key"), text).join(paired, "key", "left_semi")
-    sets = cut_lineage(shingle_sets(texts, text))
-    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"
-    )
-    shared = F.size(F.array_intersect("x", "y"))
-    links = cut_lineage(
-        both.withColumn("shared", shared)
-        .where(100 * F.col("shared") >= SIMILAR_PERCENT * (F.size("x") + F.size("y") - F.col("shared")))
-        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
-    linked = links.select(F.explode(F.array("src", "dst")).alias("task_id")).distinct().withColumn("dag_id", F.lit(0))
-    groups = components(links, linked).select(F.col("task_id").alias("first"), "component_id")
+    nodes = cut_lineage(_small_nodes(single))
+    sketched = nodes.join(single.select("key", "marks"), "key")
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    # What is alike is connected first by as few pairs as will do.  Then every pair that
+    # could still connect two groups is looked at, so that no link between groups is lost.
+    links = confirm_links(similar_pairs(sketched.withColumn("label", F.col("key")), every=False), texts)
+    groups = link_groups(links)
+    labelled = sketched.join(groups, F.col("key") == F.col("first"), "left").withColumn("label", F.coalesce("component_id", "key"))
+    more = confirm_links(similar_pairs(labelled, every=True), texts)
+    if not more.isEmpty():
+        groups = link_groups(links.unionByName(more))
     named = classes.join(groups, "first", "left").select(*same, F.coalesce("component_id", "first").alias("component_id"))
     return sketches.join(named, same, "left").select("key", "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
 

@@ -31,10 +31,12 @@ TREES = 10
 #: The first values of a sketch are kept whole to branch on; of all, one byte is compared.
 WHOLE = 40
 BRANCHES = 2
-LEAF = 500
+LEAF = 2_000
 MAX_DEPTH = 3
-#: Four standard deviations of a sketch's estimate at the threshold.
-SKETCH_ERROR = 0.09
+#: Shingle hashes, of 8 bytes each, that every task may hold.
+BROADCAST_SHINGLES = 4_000_000
+#: Three standard deviations of a sketch's estimate at the threshold.
+SKETCH_ERROR = 0.07
 
 _factors = np.random.default_rng(3).integers(1, 2**32, SKETCH, dtype=np.uint32) | np.uint32(1)
 _shifts = np.random.default_rng(4).integers(1, 2**32, SKETCH, dtype=np.uint32)
@@ -111,13 +113,14 @@ def _small_nodes(sketches: DataFrame) -> DataFrame:
 def _similar_in_node(keys: np.ndarray, sketches: np.ndarray, groups: np.ndarray, every: bool) -> list[tuple[int, int]]:
     """The pairs of a node whose sketches suggest a link, other than those in one group already.
 
-    Unless ``every`` one is wanted, each pair found joins its two groups, which leaves the
-    pairs, best first, that connect what is alike.
+    Unless ``every`` one is wanted, only likely links count, and each pair found joins its two
+    groups, which leaves the pairs, best first, that connect what is alike.
     """
+    least = SIMILAR_PERCENT / 100 + (-SKETCH_ERROR if every else 0.02)
     groups, found = groups.copy(), []
     for i in range(len(keys) - 1):
         alike = (sketches[i + 1 :] == sketches[i]).mean(axis=1)
-        near = (alike >= SIMILAR_PERCENT / 100 - SKETCH_ERROR) & (groups[i + 1 :] != groups[i])
+        near = (alike >= least) & (groups[i + 1 :] != groups[i])
         if every:
             found += [(i, j) for j in np.flatnonzero(near) + i + 1]
         while near.any() and not every:
@@ -171,6 +174,8 @@ def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = cut_lineage(pairs)
     paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     sets = cut_lineage(shingle_sets(texts.join(paired, "key", "left_semi")))
+    held = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    sets = F.broadcast(sets) if held <= BROADCAST_SHINGLES else sets
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"
     )

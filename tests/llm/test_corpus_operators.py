@@ -114,7 +114,7 @@ def test_secrets_are_found_and_hidden(spark):
 
 def test_personal_data_patterns():
     # Made-up contact details and a card number that is only valid in form.
-    text = "a@b.c.d, x@y 10.0.0.255 1.2.3.256 4111 1111 1111 1111 +49 171 2345678"
+    text = "a@b.c.d, x@y 10.0.0.255 1.2.3.256, 4111 1111 1111 1111, +49 171 2345679"
     kinds = [personal_data.KINDS[k] for _, k, _ in personal_data.pattern_spans(text)]
     assert kinds == ["email", "ip", "card", "phone"]
 

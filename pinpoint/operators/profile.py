@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinpoint.functions.time import start_of_hour
 from pinpoint.operators.stats import bounded_broadcast, exact_percentiles
 
 PI = 3.14
@@ -232,23 +233,13 @@ def device_home_poi(labelled: DataFrame) -> DataFrame:
     )
 
 
-def catchment_share(labelled_with_city: DataFrame) -> DataFrame:
-    """Requests and share per (POI, normalised city key); shares of a POI sum to 1."""
-    assigned = labelled_with_city.where(F.col("poi_id").isNotNull())
-    per = assigned.groupBy("poi_id", "city_key").agg(F.count(F.lit(1)).alias("requests"))
-    totals = per.groupBy("poi_id").agg(F.sum("requests").alias("_tot"))
-    return per.join(totals, "poi_id").select(
-        "poi_id", "city_key", "requests", (F.col("requests") / F.col("_tot")).alias("share")
-    )
-
-
 def hourly_requests(labelled: DataFrame) -> DataFrame:
     """Requests and distinct devices per (POI, hour of ts)."""
     assigned = labelled.where(F.col("poi_id").isNotNull() & F.col("ts").isNotNull())
-    return assigned.groupBy("poi_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+    return assigned.groupBy("poi_id", start_of_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("device_id").alias("devices"),
-    ).select("poi_id", F.col("hour").cast("timestamp_ntz").alias("hour"), "requests", "devices")
+    ).select("poi_id", "hour", "requests", "devices")
 
 
 def colocated_pois(pois: DataFrame) -> DataFrame:

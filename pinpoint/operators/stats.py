@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinpoint.session import cut_lineage
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -30,7 +32,8 @@ def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     h = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(
         F.count(F.lit(1)).alias("c")
     )
-    ordered = h.repartitionByRange(*groups, value).withColumn("_pid", F.spark_partition_id())
+    # Written once: ranks and offsets must see the same partitions, and each plan would sample its own.
+    ordered = cut_lineage(h.repartitionByRange(*groups, value).withColumn("_pid", F.spark_partition_id()))
     w_local = (
         Window.partitionBy("_pid", *groups)
         .orderBy(value)

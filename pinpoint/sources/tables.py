@@ -97,10 +97,12 @@ def read_poi_csv(spark: SparkSession, path: str) -> DataFrame:
     ).withColumn("usable", F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
-def read_request_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_request_csv(spark: SparkSession, path: str, id_column: str | None = "ReqID") -> DataFrame:
     """Request files kept as CSV text with a header (ReqID, TimeSt, ...).
 
-    Header names are trimmed; typed casts that fail give NULL.
+    Header names are trimmed and their case is ignored; typed casts that fail give NULL.
+    ``id_column`` names the request key, which must be there.  With None, the files have
+    no key and ``request_id`` is NULL.
     """
     raw = spark.read.csv(
         path,
@@ -111,13 +113,16 @@ def read_request_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     cols = {c.strip().lower(): c for c in raw.columns}
 
+    if id_column is not None and id_column.lower() not in cols:
+        raise ValueError(f"{path} has no column {id_column}; its header names {', '.join(cols)}")
+
     def pick(name, cast):
         if name not in cols:
             return F.lit(None).cast(cast)
         return F.col(cols[name]).try_cast(cast)
 
     return raw.select(
-        pick("reqid", "bigint").alias("request_id"),
+        pick((id_column or "").lower(), "bigint").alias("request_id"),
         pick("timest", "timestamp_ntz").alias("ts"),
         pick("country", "string").alias("country"),
         pick("province", "string").alias("province"),

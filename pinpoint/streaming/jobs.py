@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinpoint.functions.time import local_time
 from pinpoint.operators import activity
 from pinpoint.operators.nearest import label_nearest, plan_search
 from pinpoint.operators.profile import PI
@@ -99,7 +100,7 @@ def windowed_poi_counts(
         )
         emitted = store.read("emitted", WINDOW_SCHEMA).select("window_start", "poi_id")
         horizon = F.col("window_end") + F.expr(f"INTERVAL {LATE_HOURS} HOURS")
-        closed = totals.where(F.lit(clock).isNotNull() & (horizon <= F.lit(clock)))
+        closed = totals.where(horizon <= local_time(clock))
         fresh = closed.join(emitted, ["window_start", "poi_id"], "left_anti")
         return {"counts": counts, "late": late, "marks": mark, "emitted": fresh}
 
@@ -263,7 +264,7 @@ def device_sessions_stream(
             return {"late": late, "marks": mark, "open": rows}
         placed = activity.session_rows(rows, gap_minutes=gap_minutes)
         found = activity.summarise_sessions(placed)
-        horizon = F.lit(clock) - F.expr(f"INTERVAL {LATE_HOURS} HOURS")
+        horizon = local_time(clock) - F.expr(f"INTERVAL {LATE_HOURS} HOURS")
         done = found.where(F.col("session_end") + F.expr(gap) < horizon)
         still = placed.join(
             done.select("device_id", "session_start"), ["device_id", "session_start"], "left_anti"

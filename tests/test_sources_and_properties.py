@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -34,11 +36,14 @@ def test_request_csv_with_spaced_header(spark):
     path = os.path.join(folder, "requests.csv")
     with open(path, "w") as f:
         f.write("_ID, TimeSt,Country,Province,City,Latitude,Longitude\n")
-        f.write("4516516,2017-06-21 00:00:00.143,CA,ON,Waterloo,43.49347,-80.49123\n")
-        f.write("4516547,2017-06-21 18:00:00.193,CA,ON,London,42.9399,-81.2709\n")
-    rows = sorted(read_request_csv(spark, path).collect(), key=lambda r: r["lat"])
-    assert rows[0]["ts"] == dt.datetime(2017, 6, 21, 18, 0, 0, 193000)
-    assert rows[1]["city"] == "Waterloo" and rows[1]["lon"] == -80.49123
+        f.write("71,2026-03-02 09:15:00.250,CA,ON,Waterloo,43.5,-80.5\n")
+        f.write("72,2026-03-02 18:00:00.125,CA,ON,London,42.9,-81.3\n")
+    rows = sorted(read_request_csv(spark, path, id_column="_ID").collect(), key=lambda r: r["lat"])
+    assert rows[0]["ts"] == dt.datetime(2026, 3, 2, 18, 0, 0, 125000)
+    assert rows[1]["city"] == "Waterloo" and rows[1]["lon"] == -80.5
+    assert [r["request_id"] for r in rows] == [72, 71]
+    with pytest.raises(ValueError, match="ReqID"):
+        read_request_csv(spark, path)
 
 
 # Small coordinate and time domains make repeated places and times likely.

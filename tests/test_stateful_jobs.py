@@ -7,6 +7,9 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from pinpoint.functions.time import local_time, start_of_hour
 from pinpoint.operators import cleaning
 from pinpoint.plans import ingest_jobs, publish
 from pinpoint.sources import feed as feedparse
@@ -96,6 +99,30 @@ def test_daily_merge_equals_cleaning_and_replays_harmlessly(spark):
     assert _rows(latest, ["request_id"]) == _rows(expected, ["request_id"])
 
 
+def test_rows_that_arrive_after_a_merge_of_their_day_are_merged(spark):
+    noon = dt.datetime(2026, 3, 1, 12)
+    rows = [(i, noon + dt.timedelta(hours=i), noon + dt.timedelta(hours=i), float(i % 4), 1.0) for i in range(1, 9)]
+    schema = "request_id long, ts timestamp_ntz, received_at timestamp_ntz, lat double, lon double"
+    root = _root()
+    ingest_jobs.merge_daily_batches(spark, spark.createDataFrame(rows[:2], schema), root)
+    whole = spark.createDataFrame(rows, schema)
+    merged = ingest_jobs.merge_daily_batches(spark, whole, root)
+    assert _rows(merged, ["request_id"]) == _rows(cleaning.clean_requests(whole), ["request_id"])
+
+
+def test_hours_and_deliveries_do_not_depend_on_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    skipped = dt.datetime(2026, 3, 8, 2, 30)  # does not exist in Toronto
+    try:
+        for name in ("UTC", "America/Toronto", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            df = spark.createDataFrame([(skipped,)], "ts timestamp_ntz")
+            row = df.select(start_of_hour(F.col("ts")).alias("h"), (F.col("ts") <= local_time(skipped)).alias("same")).first()
+            assert row["h"] == dt.datetime(2026, 3, 8, 2) and row["same"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_incremental_ingest_matches_full_parse_on_tables(spark, data_root):
     source = f"{data_root}/sf0.01"
     whole = ingest_jobs.ingest_request_feed(spark, source)

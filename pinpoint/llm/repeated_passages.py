@@ -186,33 +186,34 @@ def _sorted_by_seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from solved(held)
 
 
-def _removed_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where strings start that a document with a smaller key has."""
+def _removed_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of neighbouring strings that a document with a smaller key has: first start, and the one after the last."""
     for batch in batches:
         keys, starts = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-        found = [a + np.flatnonzero(np.frombuffer(o.as_py(), np.int64) < k) for k, a, o in zip(keys, starts, batch.column(2))]
-        some = [i for i, f in enumerate(found) if len(f)]
+        owned = [np.frombuffer(o.as_py(), np.int64) < k for k, o in zip(keys, batch.column(2))]
+        runs = [a + np.flatnonzero(np.diff(o, prepend=False, append=False)) for a, o in zip(starts, owned)]
+        some = [i for i, r in enumerate(runs) if len(r)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys[some], pa.int64()), pa.array([found[i].astype(np.int64).tobytes() for i in some], pa.binary())], ["key", "starts"]
+            [pa.array(keys[some], pa.int64()), pa.array([runs[i].astype(np.int32).tobytes() for i in some], pa.binary())], ["key", "runs"]
         )
 
 
-def cut_out(text: bytes, starts: np.ndarray) -> tuple[bytes, int, int]:
-    """``text`` without the 50 bytes from each of ``starts``; the bytes and the runs removed."""
+def cut_out(text: bytes, runs: np.ndarray) -> tuple[bytes, int, int]:
+    """``text`` without the 50 bytes from every start in ``runs``; the bytes and the passages removed."""
     edges = np.zeros(len(text) + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + LENGTH, -1)
+    np.add.at(edges, runs[::2], 1)
+    np.add.at(edges, runs[1::2] + LENGTH - 1, -1)
     gone = np.cumsum(edges)[:-1] > 0
-    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-    return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
+    passages = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+    return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), passages
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for text, lists in zip(batch.column(1), batch.column(2)):
-            kept, removed, runs = cut_out(text.as_py().encode(), np.concatenate([np.frombuffer(x, np.int64) for x in lists.as_py()]))
-            out.append((removed, runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
+            kept, removed, passages = cut_out(text.as_py().encode(), np.concatenate([np.frombuffer(x, np.int32) for x in lists.as_py()]))
+            out.append((removed, passages, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "replace")))
         if out:
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string()]
             columns = [pa.array(x, t) for x, t in zip(zip(*out), kinds)]
@@ -245,12 +246,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ordered = different.repartition("seed").sortWithinPartitions("seed")
     owners = ordered.mapInArrow(_sorted_by_seed, "name long, owners binary")
     removed = around.select("key", "start", "name").join(owners, "name").select("key", "start", "owners")
-    starts = removed.mapInArrow(_removed_starts, "key long, starts binary").groupBy("key").agg(F.collect_list("starts").alias("starts"))
-    starts = cut_lineage(starts)
-    cut = named.join(starts, "key").select("key", "text", "starts").mapInArrow(
+    runs = removed.mapInArrow(_removed_runs, "key long, runs binary").groupBy("key").agg(F.collect_list("runs").alias("runs"))
+    runs = cut_lineage(runs)
+    cut = named.join(runs, "key").select("key", "text", "runs").mapInArrow(
         _cut_texts, "key long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     )
-    rest = named.join(starts.select("key"), "key", "left_anti").join(digests, "key").join(firsts, "digest")
+    rest = named.join(runs.select("key"), "key", "left_anti").join(digests, "key").join(firsts, "digest")
     copy = (F.col("key") != F.col("first")) & (F.col("n_bytes") >= LENGTH)
     whole = rest.select(
         "key", F.when(copy, F.col("n_bytes")).otherwise(F.lit(0)).alias("n_removed"), copy.cast("long").alias("n_spans"),

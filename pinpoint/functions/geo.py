@@ -37,6 +37,12 @@ def is_present(lat, lon) -> Column:
     return ~is_nan_safe(lat) & ~is_nan_safe(lon)
 
 
+def is_valid_position(lat, lon) -> Column:
+    """Both coordinates are present, within the range of degrees, and not both 0."""
+    lat, lon = _col(lat), _col(lon)
+    return is_present(lat, lon) & lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0))
+
+
 def is_finite(c) -> Column:
     """Non-NULL, not NaN and not infinite."""
     c = _col(c)

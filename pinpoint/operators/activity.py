@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pinpoint.functions.geo import is_present, planar_distance
+from pinpoint.functions.geo import is_present, is_valid_position, planar_distance
 
 BUCKET_MINUTES = 60
 
@@ -83,6 +83,40 @@ def request_gaps(requests: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> D
     )
 
 
+def travel_steps(
+    requests: DataFrame, max_speed: float, bucket_minutes: int = BUCKET_MINUTES
+) -> DataFrame:
+    """The speed, in degrees per hour, between each pair of a device's consecutive requests.
+
+    Requests without a valid position are left out.  ``speed`` is NULL for a step that took
+    no time; such a step is ``fast`` unless the device stood still.
+    """
+    placed = requests.where(is_valid_position("lat", "lon"))
+    steps = previous_request(placed, bucket_minutes).where("prev_request_id IS NOT NULL")
+    micros = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts"))
+    return steps.withColumns(
+        {
+            "length": planar_distance("lat", "lon", "prev_lat", "prev_lon"),
+            "hours": micros / F.lit(3_600_000_000.0),
+        }
+    ).select(
+        "device_id",
+        "prev_request_id",
+        "request_id",
+        F.try_divide("length", "hours").alias("speed"),
+        (F.col("length") > F.lit(max_speed) * F.col("hours")).alias("fast"),
+    )
+
+
+def travel_speeds(steps: DataFrame) -> DataFrame:
+    """Per device: its steps, how many were too fast, and its greatest speed."""
+    return steps.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.count_if("fast").alias("fast_steps"),
+        F.max("speed").alias("max_speed"),
+    ).withColumn("flagged", F.col("fast_steps") > 0)
+
+
 def session_rows(
     requests: DataFrame, gap_minutes: int = 30, bucket_minutes: int = BUCKET_MINUTES
 ) -> DataFrame:

@@ -78,6 +78,16 @@ def clean_requests(requests: DataFrame) -> DataFrame:
     return rows_with_ids(requests, kept)
 
 
+def clean_without_ids(requests: DataFrame) -> DataFrame:
+    """Keep one ``(ts, lat, lon)`` per place, then one per time, for logs without request ids.
+
+    The earliest time of each place survives, and then the least place of each time.
+    """
+    place = requests.groupBy(*PLACE).agg(F.min("ts").alias("ts"))
+    time = place.groupBy(*TIME).agg(F.min(F.struct(*PLACE)).alias("_place"))
+    return time.select("ts", "_place.lat", "_place.lon")
+
+
 def dedup_exact(requests: DataFrame) -> DataFrame:
     """One request per identical ``(ts, lat, lon)``, the lowest request_id."""
     return keep_lowest(requests, ("ts",) + PLACE)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pinpoint.functions.geo import is_finite
 from pinpoint.operators import activity, quality
 from pinpoint.plans.common import all_distinct_requests, cleaned_requests
+from pinpoint.plans.publish import publish
 
 DEVICE_COLUMNS = ["device_id", "ts", "lat", "lon"]
 
@@ -31,6 +32,14 @@ def device_request_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.request_gaps(all_distinct_requests(spark, source_dir, DEVICE_COLUMNS))
 
 
+def device_travel_speed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices that jump faster than 20 degrees per hour; publishes the speed of every step."""
+    requests = all_distinct_requests(spark, source_dir, DEVICE_COLUMNS)
+    steps = activity.travel_steps(requests, max_speed=20.0)
+    steps = publish(spark, "device_travel_speed", {"steps": steps})["steps"]
+    return activity.travel_speeds(steps)
+
+
 def device_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Device sessions split by more than 30 minutes of silence."""
     return activity.sessions(
@@ -128,6 +137,23 @@ SELECT request_id, device_id, prev_request_id,
 FROM o"""
 )
 
+DEVICE_TRAVEL_SPEED_SQL = """
+WITH placed AS (
+  SELECT DISTINCT request_id, device_id, ts, lat, lon FROM request_log
+  WHERE device_id IS NOT NULL AND ts IS NOT NULL
+    AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT (lat = 0 AND lon = 0)),
+pairs AS (
+  SELECT *, lag(ts) OVER w AS pts, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+  FROM placed WINDOW w AS (PARTITION BY device_id ORDER BY ts, request_id)),
+steps AS (
+  SELECT device_id, (epoch_us(ts) - epoch_us(pts)) / 3600000000.0::DOUBLE AS hours,
+    sqrt((lat - plat) * (lat - plat) + (lon - plon) * (lon - plon)) AS length
+  FROM pairs WHERE pts IS NOT NULL)
+SELECT device_id, count(*) AS steps, count(*) FILTER (length > 20 * hours) AS fast_steps,
+  max(CASE WHEN hours > 0 THEN length / hours END) AS max_speed,
+  count(*) FILTER (length > 20 * hours) > 0 AS flagged
+FROM steps GROUP BY device_id"""
+
 DEVICE_SESSIONS_SQL = (
     "WITH "
     + DISTINCT_REQUESTS_CTE

@@ -8,7 +8,7 @@ row per request_id, the earliest-landed line winning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpoint.functions.csvline import split_csv_record
@@ -46,10 +46,23 @@ def _blank_to_null(c):
     return F.when(c != "", c)
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of landed CSV request files, each with the file it is in.
+
+    Spark splits large files, so line numbers are not known and ``line_no`` is NULL.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("feed_file"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def parse_feed(feed: DataFrame, with_ids: bool = True) -> DataFrame:
     """Every record line with its parsed fields and, when invalid, the first failed check.
 
-    Blank lines and header lines (text starting with ReqID) are dropped.
+    Without ``with_ids``, ReqID and DeviceID may hold anything.  Blank lines and header lines (text starting with ReqID) are dropped.
     Columns: feed_file, line_no, landed_at, line, reason (NULL when valid) and
     the typed fields.
     """
@@ -65,11 +78,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     dev_val = F.when(dev.rlike(INTEGER_PATTERN), dev.try_cast("bigint"))
     reason = (
         F.when(n != len(FEED_FIELDS), F.format_string("expected 8 fields, found %d", n))
-        .when(rid_val.isNull(), F.lit("ReqID is not an integer"))
+        .when(F.lit(with_ids) & rid_val.isNull(), F.lit("ReqID is not an integer"))
         .when(ts_val.isNull(), F.lit("TimeSt is not yyyy-MM-dd HH:mm:ss[.fraction]"))
         .when(~_finite(lat_val), F.lit("Latitude is not a finite decimal"))
         .when(~_finite(lon_val), F.lit("Longitude is not a finite decimal"))
-        .when((dev != "") & dev_val.isNull(), F.lit("DeviceID is not an integer"))
+        .when(F.lit(with_ids) & (dev != "") & dev_val.isNull(), F.lit("DeviceID is not an integer"))
     )
     return split.select(
         "feed_file",

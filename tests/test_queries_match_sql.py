@@ -43,6 +43,7 @@ CASES = {
     "poi_report_run": (P.poi_report_run, P.POPULARITY_REPORT_SQL),
     "top_devices": (R.top_devices, R.TOP_DEVICES_SQL),
     "device_request_gaps": (R.device_request_gaps, R.DEVICE_REQUEST_GAPS_SQL),
+    "device_travel_speed": (R.device_travel_speed, R.DEVICE_TRAVEL_SPEED_SQL),
     "device_sessions": (R.device_sessions, R.DEVICE_SESSIONS_SQL),
     "repeated_places": (R.repeated_places, R.REPEATED_PLACES_SQL),
     "request_quality_report": (R.request_quality_report, R.REQUEST_QUALITY_REPORT_SQL),

@@ -12,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from pinpoint.operators import cleaning
+from pinpoint.plans.ingest_jobs import report_from_csv
 from pinpoint.sources.tables import read_poi_csv, read_request_csv
 
 
@@ -46,6 +47,29 @@ def test_request_csv_with_spaced_header(spark):
         read_request_csv(spark, path)
 
 
+def test_report_from_csv_files_without_ids(spark):
+    folder = tempfile.mkdtemp(prefix="pinpoint-csv-")
+    with open(os.path.join(folder, "pois.csv"), "w") as f:
+        f.write("POIID, Latitude,Longitude\nNorth, 50.0,10.0\nSouth,40.0, 10.0\nBroken,n/a,10.0\n")
+    os.mkdir(os.path.join(folder, "requests"))
+    header = "ReqID, TimeSt,Country,Province,City,Latitude,Longitude,DeviceID\n"
+    lines = [
+        ",2026-03-02 08:00:00.000,CA,ON,Guelph,50.3,10.4,\n",
+        "x,2026-03-02 07:00:00.000,CA,ON,Guelph,50.30, 10.4,none\n",  # the same place, earlier
+        "x,2026-03-02 07:00:00.000,CA,ON,Guelph,50.9,10.0,none\n",  # the same time, a later place
+        "x,2026-03-02 09:00:00.000,CA,ON,Guelph,40.0,11.0,\n",
+        "x,2026-03-02 10:00:00.000,CA,ON,Guelph,far,11.0,\n",
+    ]
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(folder, "requests", name), "w") as f:
+            f.writelines([header, *lines])
+    rows = report_from_csv(spark, os.path.join(folder, "requests"), os.path.join(folder, "pois.csv")).collect()
+    found = {r["poi_id"]: (r["requests"], r["radius"], r["density_scaled"], r["log_density_scaled"]) for r in rows}
+    assert found["North"] == (1, pytest.approx(0.5), 10, 1)
+    assert found["South"] == (1, 1, -10, -1)
+    assert found["Broken"] == (None, None, None, None)
+
+
 # Small coordinate and time domains make repeated places and times likely.
 ROWS = st.lists(
     st.tuples(

@@ -126,18 +126,19 @@ def successors(edges: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
-def ancestor_pairs(edges: DataFrame) -> DataFrame:
+def ancestor_pairs(edges: DataFrame, of: DataFrame | None = None) -> DataFrame:
     """Transitive closure ``(task_id, ancestor_id, min_hops)`` by breadth-first rounds.
 
     Each round extends only the pairs found in the previous round and drops
     pairs already known, so every pair is produced once at its fewest hops.
+    With ``of`` (a ``task_id`` column) the search goes back from those tasks only.
+    Each round's pairs are written once; the result is their union.
     """
     edges = cut_lineage(edges.select("src", "dst"))
-    frontier = cut_lineage(
-        edges.where(F.col("src") != F.col("dst")).select(
-            F.col("dst").alias("task_id"), F.col("src").alias("ancestor_id")
-        )
+    first = edges.where(F.col("src") != F.col("dst")).select(
+        F.col("dst").alias("task_id"), F.col("src").alias("ancestor_id")
     )
+    frontier = cut_lineage(first if of is None else first.join(of, "task_id", "left_semi"))
     known = frontier.withColumn("min_hops", F.lit(1))
     hops = 1
     while True:
@@ -149,7 +150,7 @@ def ancestor_pairs(edges: DataFrame) -> DataFrame:
         if step.isEmpty():
             break
         hops += 1
-        known = cut_lineage(known.unionByName(step.withColumn("min_hops", F.lit(hops))))
+        known = known.unionByName(step.withColumn("min_hops", F.lit(hops)))
         frontier = step
     return known.select("task_id", "ancestor_id", F.col("min_hops").cast("int").alias("min_hops"))
 
@@ -222,7 +223,8 @@ def longest_chains(edges: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per DAG: most tasks on a dependency path and greatest summed estimate on a path.
 
     Max-plus propagation along edges whose ends are both tasks, until no value
-    changes (one round per level).  NULL estimates count as 0.
+    changes (one round per level).  NULL estimates count as 0.  A cycle raises
+    :class:`CycleError`.
     """
     ids = tasks.select(F.col("task_id").alias("node"))
     inside = cut_lineage(
@@ -230,6 +232,7 @@ def longest_chains(edges: DataFrame, tasks: DataFrame) -> DataFrame:
             ids.withColumnRenamed("node", "dst"), "dst", "left_semi"
         )
     )
+    assert_acyclic(inside.select("src", "dst"))
     weight = F.coalesce(F.col("est_minutes"), F.lit(0)).cast("long")
     base = tasks.select(F.col("task_id").alias("node"), weight.alias("w"))
     values = cut_lineage(base.select("node", "w", F.lit(1).cast("long").alias("chain"), F.col("w").alias("minutes")))
@@ -261,13 +264,13 @@ def longest_chains(edges: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def redundant_edges(edges: DataFrame, closure: DataFrame) -> DataFrame:
     """Edges (u, v) also implied by a path of two or more edges, with its fewest hops."""
-    first = edges.select(F.col("src").alias("u"), F.col("dst").alias("w"))
-    via = first.join(
+    direct = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    detours = direct.join(edges.select(F.col("src").alias("u"), F.col("dst").alias("w")), "u")
+    via = detours.join(
         closure.select(F.col("ancestor_id").alias("w"), F.col("task_id").alias("v"), "min_hops"),
-        "w",
+        ["w", "v"],
     ).select("u", "v", (F.col("min_hops") + 1).alias("via_hops"))
-    direct = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-    return via.join(direct, ["u", "v"], "left_semi").groupBy("u", "v").agg(
+    return via.groupBy("u", "v").agg(
         F.min("via_hops").cast("int").alias("via_hops")
     ).select(F.col("u").alias("src"), F.col("v").alias("dst"), "via_hops")
 
@@ -282,6 +285,17 @@ def question_starts(questions: DataFrame) -> DataFrame:
     )
 
 
+def question_goals(questions: DataFrame) -> DataFrame:
+    """The distinct goals, as ``task_id``."""
+    return questions.select(F.col("goal_task").alias("task_id")).distinct()
+
+
+def question_tasks(questions: DataFrame) -> DataFrame:
+    """The distinct goals and start tasks, as ``task_id``."""
+    starts = questions.select(F.explode("start_tasks").alias("task_id"))
+    return question_goals(questions).union(starts).distinct()
+
+
 def goal_reach(questions: DataFrame, closure: DataFrame) -> DataFrame:
     """``(goal_task, node)``: the goal and every task with a path to it."""
     goals = questions.select("goal_task").distinct()
@@ -369,9 +383,16 @@ def question_reachability(questions: DataFrame, edges: DataFrame, closure: DataF
     """Per question and distinct start: number of paths to the goal, fewest and most hops.
 
     Paths are counted, not listed: each round carries ``(node, paths)`` one hop
-    further and sums the counts that meet at a node.
+    further and sums the counts that meet at a node.  A cycle before a goal raises
+    :class:`CycleError`, as it would give endlessly many paths.
     """
     reach = cut_lineage(goal_reach(questions, closure))
+    nodes = reach.select("node").distinct()
+    assert_acyclic(
+        edges.join(nodes.withColumnRenamed("node", "src"), "src", "left_semi")
+        .join(nodes.withColumnRenamed("node", "dst"), "dst", "left_semi")
+        .select("src", "dst")
+    )
     starts = question_starts(questions)
     live = starts.join(
         reach.withColumnRenamed("node", "start_task"), ["goal_task", "start_task"], "left_semi"

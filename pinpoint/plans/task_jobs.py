@@ -81,7 +81,9 @@ def redundant_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
 def task_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dependency path from each start task to the goal, per question."""
     edges = _edges(spark, source_dir)
-    return graph.question_paths(_questions(spark, source_dir), edges, graph.ancestor_pairs(edges))
+    questions = _questions(spark, source_dir)
+    closure = graph.ancestor_pairs(edges, graph.question_goals(questions))
+    return graph.question_paths(questions, edges, closure)
 
 
 def task_dead_ends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,24 +94,25 @@ def task_dead_ends(spark: SparkSession, source_dir: str) -> DataFrame:
 def task_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per question and start: number of paths to the goal and their hop range."""
     edges = _edges(spark, source_dir)
-    return graph.question_reachability(
-        _questions(spark, source_dir), edges, graph.ancestor_pairs(edges)
-    )
+    questions = _questions(spark, source_dir)
+    closure = graph.ancestor_pairs(edges, graph.question_goals(questions))
+    return graph.question_reachability(questions, edges, closure)
 
 
 def task_prerequisites(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per question: the tasks still to run, with their execution level."""
     edges = _edges(spark, source_dir)
-    return graph.prerequisite_levels(
-        _questions(spark, source_dir), edges, graph.ancestor_pairs(edges)
-    )
+    questions = _questions(spark, source_dir)
+    closure = graph.ancestor_pairs(edges, graph.question_tasks(questions))
+    return graph.prerequisite_levels(questions, edges, closure)
 
 
 def question_run_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per question: tasks to run, waves and estimated minutes."""
     edges = _edges(spark, source_dir)
     questions = _questions(spark, source_dir)
-    levels = graph.prerequisite_levels(questions, edges, graph.ancestor_pairs(edges))
+    closure = graph.ancestor_pairs(edges, graph.question_tasks(questions))
+    levels = graph.prerequisite_levels(questions, edges, closure)
     return graph.run_cost(questions, levels, _tasks(spark, source_dir))
 
 

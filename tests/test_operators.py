@@ -198,6 +198,19 @@ def test_graph_repeated_edges_and_cycles(spark):
         graph.assert_acyclic(cyclic)
     with pytest.raises(graph.CycleError):
         graph.assert_acyclic(_edges(spark, [(4, 4)]))
+    with pytest.raises(graph.CycleError):
+        graph.question_reachability(_question(spark, 3, [1]), cyclic, graph.ancestor_pairs(cyclic))
+    tasks = spark.createDataFrame([(1, 7, 5), (2, 7, None)], "task_id long, dag_id long, est_minutes long")
+    with pytest.raises(graph.CycleError):
+        graph.longest_chains(cyclic, tasks)
+
+
+def test_closure_of_chosen_tasks_is_part_of_the_whole(spark):
+    edges = _edges(spark, EXAMPLE)
+    chosen = graph.question_tasks(_question(spark, 36, [73, 97]))
+    whole = {tuple(r) for r in graph.ancestor_pairs(edges).collect()}
+    part = {tuple(r) for r in graph.ancestor_pairs(edges, chosen).collect()}
+    assert part == {pair for pair in whole if pair[0] in (36, 73, 97)}
 
 
 def test_components_and_levels(spark):

@@ -296,3 +296,13 @@ def test_approximate_devices_within_bound(spark):
     for r in profile.approx_devices_per_poi(df).collect():
         exact = len({d for i, p, d in rows if p == r["poi_id"]})
         assert abs(r["approx_devices"] - exact) <= 0.05 * exact
+
+
+def test_estimated_percentiles_keep_their_rank_error(spark):
+    n, accuracy = 40_000, 1_000
+    # Distances are a shuffled 0..n-1, so a value is its own rank.
+    labelled = spark.range(n).selectExpr("1L AS poi_id", f"cast((id * 7919) % {n} AS double) AS distance")
+    row = profile.approx_distance_percentiles(labelled, accuracy).first()
+    assert row["n"] == n
+    for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+        assert abs(row[name] - q * n) <= n / accuracy + 1

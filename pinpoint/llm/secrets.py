@@ -6,8 +6,9 @@ characters it uses.  It is a candidate if it could be random draws from that alp
 counts are uniform (chi-squared), its halves of the alphabet alternate as chance has it
 (runs), and neighbours do not predict each other (serial correlation).  Long words pass such
 tests too, if they are short enough, so each candidate also gets the chance that ordinary
-text of its length has counts that even, and a false-discovery bound over all documents
-decides, for each range of lengths, which chances are small enough.
+text looks like it: has counts that even, or has its pairs of neighbouring letters, whose
+frequencies are counted over all documents.  A false-discovery bound, again over all documents,
+decides for each range of lengths which chances are small enough.
 """
 
 from __future__ import annotations
@@ -51,6 +52,10 @@ ALPHABETS = {
 }
 #: The share of text's letters and digits that an alphabet has, where it lacks most of them.
 SHARES = {"hexadecimal": 0.25}
+#: Pairs of these are counted; what joins words says nothing.
+PAIRED = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+_places = np.full(256, len(PAIRED))
+_places[list(PAIRED.encode())] = np.arange(len(PAIRED))
 _alphabets = [(frozenset(a), {c: i for i, c in enumerate(a)}, SHARES.get(name, 1.0)) for name, a in ALPHABETS.items()]
 
 Span = tuple[int, int, int]
@@ -60,14 +65,34 @@ def _two_sided(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
-def text_chance(token: str) -> float | None:
+def _paired(text: str) -> np.ndarray:
+    """The places in ``PAIRED`` of all neighbours that are both in it, as two rows."""
+    places = _places[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)]
+    pairs = np.stack([places[:-1], places[1:]])
+    return pairs[:, (pairs < len(PAIRED)).all(axis=0)]
+
+
+def pair_chance(token: str, letters: frozenset[str], pairs: np.ndarray) -> float:
+    """A bound on the chance that ordinary text is so much likelier as random ``letters``.
+
+    Text whose pairs have the logarithmic chances ``pairs`` is ``x`` times likelier as random
+    draws with a chance of at most ``1 / x``, for each of the alphabets.
+    """
+    first, second = _paired(token)
+    drawn = len(first) * math.log(len(letters.intersection(PAIRED)))
+    return len(ALPHABETS) * math.exp(min(float(pairs[first, second].sum()) + drawn, 0.0))
+
+
+def text_chance(token: str, pairs: np.ndarray | None = None) -> float | None:
     """The chance that ordinary text looks as random as ``token``; None if the token is not random.
 
-    Tokens that mix alphabets which no encoding has together are not random either.
+    ``pairs`` are the letter pairs of ordinary text (see ``letter_pairs``); without them only
+    the counts of single letters are judged.  Tokens that mix alphabets which no encoding has
+    together are not random either.
     """
     body = token.rstrip("=")
     used = set(body)
-    places, share = next(((places, share) for letters, places, share in _alphabets if used <= letters), (None, 1.0))
+    letters, places, share = next((a for a in _alphabets if used <= a[0]), (frozenset(), None, 1.0))
     if places is None or len(body) < 16:
         return None
     n, size = len(body), len(places)
@@ -90,24 +115,46 @@ def text_chance(token: str) -> float | None:
         return None
     text_mean = size - 1 + (n - 1) * (size * EQUAL_LETTERS - 1)
     text_spread = size / n * math.sqrt(4 * n**3 * LETTER_SPREAD + 2 * n**2 * EQUAL_LETTERS)
-    return math.erfc((text_mean - even) / text_spread / math.sqrt(2)) / 2 * share**n
+    chance = math.erfc((text_mean - even) / text_spread / math.sqrt(2)) / 2 * share**n
+    return chance if pairs is None else min(1.0, 2 * min(chance, pair_chance(body, letters, pairs)))
 
 
 def _range_of(length: int) -> int:
     return sum(length >= low for low in LENGTHS) - 1
 
 
-def random_tokens(text: str) -> list[tuple[int, int, int, int]]:
+def random_tokens(text: str, pairs: np.ndarray | None = None) -> list[tuple[int, int, int, int]]:
     """Start, end, range of lengths and chance (tenths of its negative decimal logarithm) of the random tokens."""
     found = []
     for m in TOKEN.finditer(text):
-        chance = text_chance(m[0])
+        chance = text_chance(m[0], pairs)
         if chance is not None:
             found.append((*m.span(), _range_of(m.end() - m.start()), min(int(-10 * math.log10(max(chance, 1e-30))), 300)))
     return found
 
 
-def discovery_limits(docs: DataFrame, text: str = "text") -> list[int]:
+def letter_pairs(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """The logarithm of the chance of each letter after each other one, in all that does not look random."""
+    size = len(PAIRED)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                body = value.as_py() or ""
+                first, second = _paired(redact(body, [(a, 3, b) for a, b, *_ in random_tokens(body)], " "))
+                counts += np.bincount(first * size + second, minlength=size * size)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["pair", "n"])
+
+    table = np.full(size * size, 0.5)
+    for r in docs.select(text).mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        table[r.pair] += r.n
+    table = table.reshape(size, size)
+    return np.log(table / table.sum(axis=1, keepdims=True))
+
+
+def discovery_limits(docs: DataFrame, text: str = "text", pairs: np.ndarray | None = None) -> list[int]:
     """For each range of lengths, the least ``chance`` to report, from the long tokens of all documents.
 
     This is the Benjamini-Hochberg bound on counts in steps of a tenth, of which there are
@@ -119,7 +166,7 @@ def discovery_limits(docs: DataFrame, text: str = "text") -> list[int]:
         for batch in batches:
             for body in batch.column(0):
                 for m in TOKEN.finditer(body.as_py() or ""):
-                    chance = text_chance(m[0])
+                    chance = text_chance(m[0], pairs)
                     step = 0 if chance is None else min(int(-10 * math.log10(max(chance, 1e-30))), 300)
                     counts[_range_of(m.end() - m.start()), step] += 1
         at = np.argwhere(counts)
@@ -137,13 +184,13 @@ def discovery_limits(docs: DataFrame, text: str = "text") -> list[int]:
     return limits
 
 
-def find_secrets(text: str, limits: list[int]) -> list[Span]:
+def find_secrets(text: str, limits: list[int], pairs: np.ndarray | None = None) -> list[Span]:
     """The secrets of a text as start, number of the kind, and end, in code points; the patterns' spans stay whole."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(spans)
-    for start, end, length, step in random_tokens(text):
+    for start, end, length, step in random_tokens(text, pairs):
         if step >= limits[length] and not any(a < end and start < b for a, _, b in known):
             spans.append((start, 3, end))
     return sorted(spans)
@@ -170,7 +217,8 @@ def scan_secrets(docs: DataFrame, carry: list[str] | None = None, text: str = "t
     ``spans`` lists all secrets, ``base`` those that the patterns found, and ``redacted`` is
     null where nothing was found.  Null and empty texts have no secrets.
     """
-    limits = discovery_limits(docs, text)
+    pairs = letter_pairs(docs, text)
+    limits = discovery_limits(docs, text, pairs)
     named = docs.select(F.struct(*(docs.columns if carry is None else carry)).alias("row"), F.col(text).alias("text"))
     fields = [("n_assign", T.LongType()), ("n_access", T.LongType()), ("n_hex", T.LongType())]
     fields += [("base", T.StringType()), ("spans", T.StringType()), ("redacted", T.StringType())]
@@ -181,7 +229,7 @@ def scan_secrets(docs: DataFrame, carry: list[str] | None = None, text: str = "t
             out: list[tuple] = []
             for value in batch.column(1):
                 body = value.as_py() or ""
-                spans = find_secrets(body, limits)
+                spans = find_secrets(body, limits, pairs)
                 base = [s for s in spans if s[1] < 3]
                 counts = [sum(s[1] == k for s in base) for k in range(3)]
                 out.append((*counts, written(base), written(spans), redact(body, spans) if spans else None))

@@ -112,6 +112,20 @@ def test_secrets_are_found_and_hidden(spark):
     assert secrets.text_chance("thereisnothingrandominthislongrunofwords") is None or secrets.text_chance("a" * 30) is None
 
 
+def test_random_keys_of_common_lengths_are_found_among_ordinary_tokens(spark):
+    # Made-up keys, and made-up long words that are not secret.
+    rng = np.random.default_rng(7)
+    syllables = ["ter", "ing", "con", "ation", "er", "mo", "del", "Re", "quest", "list", "in", "ver", "se", "lo", "cal", "2024", "Page", "ty"]
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    words = ["".join(rng.choice(syllables, rng.integers(7, 14))) for _ in range(6_000)]
+    keys = {"".join(rng.choice(some, n)) for n in (20, 24, 32, 40) for some in (letters, letters[26:]) for _ in range(20)}
+    texts = [" ".join(words[i : i + 20]) for i in range(0, len(words), 20)] + [f"the value {k} is set" for k in keys]
+    rows = secrets.redact_secrets(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    left = " ".join(r["text"] for r in rows).split()
+    assert len(keys.intersection(left)) <= 0.05 * len(keys)
+    assert len(set(words).difference(left)) <= 0.01 * len(set(words))
+
+
 def test_personal_data_patterns():
     # Made-up contact details and a card number that is only valid in form.
     text = "a@b.c.d, x@y 10.0.0.255 1.2.3.256, 4111 1111 1111 1111, +49 171 2345679"

@@ -31,6 +31,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: A token can also be a path or name with a key in it.  Then the runs without some of the marks are tested too.
+PARTS = [re.compile(rf"[A-Za-z0-9{marks}]{{20,}}={{0,2}}") for marks in ("+/", "_-", "")]
 KINDS = ("assign", "access", "hex", "random")
 
 #: The share of ordinary tokens accepted among those reported, and the smallest chance a random token is held to.
@@ -123,14 +125,28 @@ def _range_of(length: int) -> int:
     return sum(length >= low for low in LENGTHS) - 1
 
 
+def tested_tokens(text: str, pairs: np.ndarray | None = None) -> Iterator[tuple[int, int, float | None]]:
+    """Start, end and chance of all long tokens and of their parts.
+
+    Of parts that overlap, only the least like text keeps its chance.
+    """
+    for m in TOKEN.finditer(text):
+        spans = {m.span()}
+        if not m[0].rstrip("=").isalnum():
+            spans |= {(m.start() + part.start(), m.start() + part.end()) for runs in PARTS for part in runs.finditer(m[0])}
+        chances = {span: text_chance(text[slice(*span)], pairs) for span in spans}
+        kept: list[tuple[int, int]] = []
+        for a, b in sorted(spans, key=lambda x: (2.0 if chances[x] is None else chances[x], x[0] - x[1], x)):
+            free = not any(a < end and start < b for start, end in kept)
+            if free and chances[a, b] is not None:
+                kept.append((a, b))
+            yield a, b, chances[a, b] if free else None
+
+
 def random_tokens(text: str, pairs: np.ndarray | None = None) -> list[tuple[int, int, int, int]]:
     """Start, end, range of lengths and chance (tenths of its negative decimal logarithm) of the random tokens."""
-    found = []
-    for m in TOKEN.finditer(text):
-        chance = text_chance(m[0], pairs)
-        if chance is not None:
-            found.append((*m.span(), _range_of(m.end() - m.start()), min(int(-10 * math.log10(max(chance, 1e-30))), 300)))
-    return found
+    found = [(a, b, chance) for a, b, chance in tested_tokens(text, pairs) if chance is not None]
+    return [(a, b, _range_of(b - a), min(int(-10 * math.log10(max(chance, 1e-30))), 300)) for a, b, chance in found]
 
 
 def letter_pairs(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -165,10 +181,9 @@ def discovery_limits(docs: DataFrame, text: str = "text", pairs: np.ndarray | No
         counts = np.zeros((len(LENGTHS), 301), np.int64)
         for batch in batches:
             for body in batch.column(0):
-                for m in TOKEN.finditer(body.as_py() or ""):
-                    chance = text_chance(m[0], pairs)
+                for start, end, chance in tested_tokens(body.as_py() or "", pairs):
                     step = 0 if chance is None else min(int(-10 * math.log10(max(chance, 1e-30))), 300)
-                    counts[_range_of(m.end() - m.start()), step] += 1
+                    counts[_range_of(end - start), step] += 1
         at = np.argwhere(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at[:, 0]), pa.array(at[:, 1]), pa.array(counts[counts > 0])], ["length", "step", "n"])
 

@@ -126,6 +126,19 @@ def test_random_keys_of_common_lengths_are_found_among_ordinary_tokens(spark):
     assert len(set(words).difference(left)) <= 0.01 * len(set(words))
 
 
+def test_random_keys_are_found_inside_paths(spark):
+    ordinary = "the happy people of my village appear at version control meetings and apply for an application " * 2_000
+    pairs = secrets.letter_pairs(spark.createDataFrame([(ordinary,)], "text string"))
+    # Made-up keys.
+    rng, url_letters = np.random.default_rng(11), list(secrets.ALPHABETS["base 64 for URLs"])
+    for letters in (url_letters[:62], url_letters):
+        keys = ["".join(rng.choice(letters, 40)) for _ in range(50)]
+        text = " ".join(f"example.com/v1/my-app/{key}" for key in keys)
+        hidden = secrets.redact(text, secrets.find_secrets(text, [60] * len(secrets.LENGTHS), pairs))
+        assert sum(key in hidden for key in keys) <= 2
+        assert hidden.count("example.com/v1/my-app/[secret]") >= 40
+
+
 def test_personal_data_patterns():
     # Made-up contact details and a card number that is only valid in form.
     text = "a@b.c.d, x@y 10.0.0.255 1.2.3.256, 4111 1111 1111 1111, +49 171 2345679"

@@ -6,7 +6,7 @@ positions are chosen for it, and its documents go to a child for each value ther
 only similar documents stay together.  The documents of a small node are all compared, first
 on their sketches and then, where those agree, on their full sets.
 
-A pair at the threshold meets in a small node of one tree with a chance of over 0.8 however
+A pair that is 80% alike meets in a small node of one tree with a chance of 0.75 however
 often its nodes branch, so ten trees miss it less than once in a million times.
 """
 
@@ -25,7 +25,7 @@ from pinpoint.operators.graph import components
 from pinpoint.session import cut_lineage
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
+SIMILAR_PERCENT = 80
 SKETCH = 256
 TREES = 10
 #: The first values of a sketch are kept whole to branch on; of all, one byte is compared.
@@ -110,13 +110,13 @@ def _small_nodes(sketches: DataFrame) -> DataFrame:
     return done.unionByName(dealt)
 
 
-def _similar_in_node(keys: np.ndarray, sketches: np.ndarray, groups: np.ndarray, every: bool) -> list[tuple[int, int]]:
+def _similar_in_node(keys: np.ndarray, sketches: np.ndarray, groups: np.ndarray, every: bool, percent: int) -> list[tuple[int, int]]:
     """The pairs of a node whose sketches suggest a link, other than those in one group already.
 
     Unless ``every`` one is wanted, only likely links count, and each pair found joins its two
     groups, which leaves the pairs, best first, that connect what is alike.
     """
-    least = SIMILAR_PERCENT / 100 + (-SKETCH_ERROR if every else 0.02)
+    least = percent / 100 + (-SKETCH_ERROR if every else 0.02)
     groups, found = groups.copy(), []
     for i in range(len(keys) - 1):
         alike = (sketches[i + 1 :] == sketches[i]).mean(axis=1)
@@ -131,12 +131,12 @@ def _similar_in_node(keys: np.ndarray, sketches: np.ndarray, groups: np.ndarray,
     return [(min(keys[i], keys[j]), max(keys[i], keys[j])) for i, j in found]
 
 
-def similar_pairs(nodes: DataFrame, every: bool) -> DataFrame:
+def similar_pairs(nodes: DataFrame, every: bool, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``a`` and ``b``, once each, for the similar pairs of all nodes (``node``, ``key``, ``label``, ``marks``)."""
 
     def pairs(keys: np.ndarray, labels: np.ndarray, sketches: np.ndarray, edges: np.ndarray) -> pa.RecordBatch:
         spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:]) if b - a > 1]
-        found = {p for s in spans for p in _similar_in_node(keys[s], sketches[s], labels[s], every)}
+        found = {p for s in spans for p in _similar_in_node(keys[s], sketches[s], labels[s], every, percent)}
         return pa.RecordBatch.from_arrays([pa.array([int(p[k]) for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +169,7 @@ def shingle_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("key", text).mapInArrow(sets, "key long, shingles array<long>")
 
 
-def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The pairs ``a`` and ``b`` that the full sets of their texts link, as ``src`` and ``dst``."""
     pairs = cut_lineage(pairs)
     paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -180,7 +180,7 @@ def confirm_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b"
     )
     measured = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("shared"))
-    linked = 100 * F.col("shared") >= SIMILAR_PERCENT * (F.col("m") + F.col("n") - F.col("shared"))
+    linked = 100 * F.col("shared") >= percent * (F.col("m") + F.col("n") - F.col("shared"))
     return cut_lineage(measured.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
@@ -190,8 +190,8 @@ def link_groups(links: DataFrame) -> DataFrame:
     return cut_lineage(components(links, linked).select(F.col("task_id").alias("first"), "component_id"))
 
 
-def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Group documents linked by a Jaccard similarity of at least ``SIMILAR_PERCENT`` percent.
+def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Group documents linked by a Jaccard similarity of at least ``percent`` percent.
 
     Returns ``key``, ``n_shingles`` and ``component_id``, the smallest key that links lead
     to.  Keys must be unique whole numbers.  Documents without words are linked with nothing,
@@ -208,10 +208,10 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     # What is alike is connected first by as few pairs as will do.  Then every pair that
     # could still connect two groups is looked at, so that no link between groups is lost.
-    links = confirm_links(similar_pairs(sketched.withColumn("label", F.col("key")), every=False), texts)
+    links = confirm_links(similar_pairs(sketched.withColumn("label", F.col("key")), every=False, percent=percent), texts, percent)
     groups = link_groups(links)
     labelled = sketched.join(groups, F.col("key") == F.col("first"), "left").withColumn("label", F.coalesce("component_id", "key"))
-    more = confirm_links(similar_pairs(labelled, every=True), texts)
+    more = confirm_links(similar_pairs(labelled, every=True, percent=percent), texts, percent)
     if not more.isEmpty():
         groups = link_groups(links.unionByName(more))
     named = classes.join(groups, "first", "left").select(*same, F.coalesce("component_id", "first").alias("component_id"))
@@ -219,6 +219,6 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The group of near duplicates of every document, and whether it is the one to keep."""
-    groups = find_near_duplicates(read_documents(spark, source_dir)).withColumnRenamed("key", "doc_id")
+    """The group of documents at least 85% alike that every document is in, and whether it is the one to keep."""
+    groups = find_near_duplicates(read_documents(spark, source_dir), percent=85).withColumnRenamed("key", "doc_id")
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

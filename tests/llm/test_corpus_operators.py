@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pinpoint.llm import decontamination, mixing, near_duplicates, personal_data, quality_model, quality_rules
 from pinpoint.llm import repeated_passages, secrets, text_statistics, token_counts, toxicity
 
@@ -48,11 +49,21 @@ def test_near_duplicates_are_the_links_of_full_sets(docs):
             for b in range(a):
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                     expected[a] = expected[b] = min(expected[a], expected[b])
-    found = {r["key"]: (r["component_id"], r["n_shingles"]) for r in near_duplicates.find_near_duplicates(docs).collect()}
+    found = {r["key"]: (r["component_id"], r["n_shingles"]) for r in near_duplicates.find_near_duplicates(docs, percent=85).collect()}
     assert found == {i: (expected[i], len(sets[i])) for i in range(len(TEXTS))}
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_from_80_percent_leave_the_mix(spark):
+    # 36 runs of five words, of which each text shares 33: 33 / 39 = 0.846 and, with one more word, 33 / 40 = 0.825.
+    words = PASSAGE.split()
+    texts = [PASSAGE, " ".join([*words[:37], "other", "last", "words"]), " ".join([*words[:37], "some", "end", "of", "it"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+    groups = near_duplicates.find_near_duplicates(docs, percent=85).collect()
+    assert {r["component_id"] for r in groups} == {0, 1, 2}
+
+
 def test_contained_items_are_found_in_long_texts(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, "never seen in any of these texts at all"), (3, None), (4, "two words")], "item_id long, text string")
     kept = {r["doc_id"] for r in decontamination.remove_contaminated(docs, items).collect()}

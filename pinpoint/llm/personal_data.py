@@ -27,6 +27,9 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 SIGN = re.compile(r"[0-9@]")
+GROUP = re.compile(r"[0-9]+")
+#: Between the groups of digits of one card.
+JOINT = re.compile(r"[\x20.-]{0,3}")
 
 WINDOW, STRIDE, MARGIN = 64, 32, 16
 LETTERS, HIDDEN = 40, 16
@@ -174,18 +177,26 @@ def train(windows: np.ndarray, tags: np.ndarray, steps: int = 400, rate: float =
     return tagger
 
 
-def rewritten(value: str, kind: int) -> str:
+def rewritten(value: str, kind: int, rng: np.random.Generator) -> str:
     """The same datum in a form that the patterns do not know."""
     if kind == 0:
         return value.replace("@", " @ ")
-    return value.replace("+", "00", 1) if kind == 3 else value
+    if kind == 2:
+        number = digits(value)
+        grouped = "".join(d + (" " if i % 4 == 3 else "") for i, d in enumerate(number)).strip()
+        return (f"{number} {number[::-1]}", f"{grouped} {grouped[::-1]}", grouped.replace(" ", "."))[rng.integers(3)]
+    if kind == 3:
+        national = re.sub(r"^\+(1|[0-9]{2})[\x20.-]*", "", value)
+        number = digits(national).lstrip("0")
+        return (value.replace("+", "00", 1), national, f"0{number[:3]} {number[3:]}")[rng.integers(3)]
+    return value
 
 
 def examples(text: str, rng: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A window around each span of a text, every other one rewritten, with the tag of each character."""
     for start, kind, end in pattern_spans(text):
         value = text[start:end]
-        value = rewritten(value, kind) if rng.random() < 0.5 else value
+        value = rewritten(value, kind, rng) if rng.random() < 0.5 else value
         lead = int(rng.integers(4, 24))
         before, after = text[max(0, start - lead) : start], text[end : end + WINDOW]
         if any(SIGN.search(x) for x in (before, after[: WINDOW - len(before) - len(value)])):
@@ -236,19 +247,54 @@ def tagged_spans(text: str, tagger: Tagger) -> list[Span]:
         for a, b in zip(edges, edges[1:]):
             value = body[a:b].strip(" \n")
             kind = int(tags[a]) - 1
-            if kind >= 0 and borne_out(value, kind):
-                first = start + a + body[a:b].index(value)
+            first = start + a + body[a:b].index(value)
+            if kind == 2:
+                # The tagger marks where cards are; adjacent ones are told apart by their check digits.
+                spans += [(x, 2, y) for x, y in cards_within(text, first, first + len(value))]
+            elif kind >= 0 and borne_out(value, kind) and not _cut_off(text, first, first + len(value)):
                 spans.append((first, kind, first + len(value)))
     return spans
 
 
+def _cut_off(text: str, start: int, end: int) -> bool:
+    """Whether a span begins or ends inside a longer word or number."""
+    return text[max(0, start - 1) : start + 1].isalnum() and start > 0 or text[end - 1 : end + 1].isalnum() and end < len(text)
+
+
+def cards_within(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The card numbers made of whole groups of digits that lie at least partly between ``start`` and ``end``."""
+    while start > 0 and text[start - 1] in "0123456789":
+        start -= 1
+    while end < len(text) and text[end] in "0123456789":
+        end += 1
+    groups = [m.span() for m in GROUP.finditer(text, start, end)]
+    found, i = [], 0
+    while i < len(groups):
+        number, last = "", None
+        for j in range(i, len(groups)):
+            if j > i and not JOINT.fullmatch(text, groups[j - 1][1], groups[j][0]):
+                break
+            number += text[slice(*groups[j])]
+            if len(number) > 19:
+                break
+            # Sixteen digits are the usual length, so nothing longer is preferred to them.
+            if len(number) >= 12 and passes_luhn(number) and (last is None or len(number) <= 16):
+                last = j
+        if last is not None and not _cut_off(text, groups[i][0], groups[last][1]):
+            found.append((groups[i][0], groups[last][1]))
+            i = last
+        i += 1
+    return found
+
+
 def borne_out(value: str, kind: int) -> bool:
     """Whether a tagged value has what its kind needs."""
     if kind == 0:
         return re.fullmatch(r"[^\s@]+ ?@ ?[^\s@.]+(\.[^\s@.]+)+", value) is not None
-    if kind == 3:
-        return re.fullmatch(r"(00|\()[0-9 ().-]+", value) is not None and 9 <= len(digits(value)) <= 17
-    return False  # the patterns know every form of addresses and cards
+    if kind == 1:
+        parts = value.split(".")
+        return len(parts) == 4 and all(re.fullmatch("[0-9]{1,3}", p) and int(p) <= 255 for p in parts)
+    return re.fullmatch(r"[+(0-9][0-9 ().-]+[0-9]", value) is not None and 9 <= len(digits(value)) <= (17 if value.startswith("00") else 15)
 
 
 def find_personal_data(text: str, tagger: Tagger) -> tuple[list[Span], list[Span]]:

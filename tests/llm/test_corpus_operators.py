@@ -157,6 +157,37 @@ def test_personal_data_patterns():
     assert kinds == ["email", "ip", "card", "phone"]
 
 
+def test_tagger_adds_adjacent_cards_and_national_phone_numbers():
+    # Made-up contact details and card numbers that are only valid in form.
+    rng = np.random.default_rng(3)
+
+    def card() -> str:
+        number = "4" + "".join(map(str, rng.integers(0, 10, 14)))
+        return next(number + str(d) for d in range(10) if personal_data.passes_luhn(number + str(d)))
+
+    def phone() -> str:
+        return f"({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
+
+    def known() -> str:
+        return (card(), f"+1 {phone()}", f"ann.{rng.integers(99)}@mail.example.com", ".".join(map(str, rng.integers(1, 255, 4))))[rng.integers(4)]
+
+    def words() -> str:
+        return " ".join("".join(rng.choice(list("aeinrst,"), rng.integers(2, 11))) for _ in range(12))
+
+    found = [e for _ in range(800) for e in personal_data.examples(f"{words()} {known()} {words()}", rng)]
+    tagger = personal_data.train(np.array([f[0] for f in found]), np.array([f[1] for f in found]))
+    cards, phones = [(card(), card()) for _ in range(30)], [phone() for _ in range(30)]
+    for cases in (cards, [(p,) for p in phones]):
+        right = 0
+        for values in cases:
+            text = f"other words stand before {' '.join(values)} and others after it"
+            _, spans = personal_data.find_personal_data(text, tagger)
+            right += [text[a:b] for a, _, b in spans] == list(values)
+        assert right >= 27
+    plain = "in 2024 there were 1500 people, on 2024-01-02 at 12:30 about 3.5 of 17 came"
+    assert personal_data.find_personal_data(plain, tagger) == ([], [])
+
+
 def test_token_counts_equal_the_librarys():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")

@@ -7,7 +7,9 @@ only similar documents stay together.  The documents of a small node are all com
 on their sketches and then, where those agree, on their full sets.
 
 A pair that is 80% alike meets in a small node of one tree with a chance of 0.75 however
-often its nodes branch, so ten trees miss it less than once in a million times.
+often its nodes branch, and its sketches agree enough but for one pair in millions, so about
+one in a million is missed.  Nodes that stay large after ``MAX_DEPTH`` branchings are dealt into
+parts, and there more pairs can be missed.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ LEAF = 2_000
 MAX_DEPTH = 3
 #: Shingle hashes, of 8 bytes each, that every task may hold.
 BROADCAST_SHINGLES = 4_000_000
-#: Three standard deviations of a sketch's estimate at the threshold.
-SKETCH_ERROR = 0.07
+#: Five standard deviations of a sketch's estimate for texts that are 80% alike; full sets confirm every link.
+SKETCH_ERROR = 0.125
 
 _factors = np.random.default_rng(3).integers(1, 2**32, SKETCH, dtype=np.uint32) | np.uint32(1)
 _shifts = np.random.default_rng(4).integers(1, 2**32, SKETCH, dtype=np.uint32)

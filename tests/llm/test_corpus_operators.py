@@ -54,6 +54,14 @@ def test_near_duplicates_are_the_links_of_full_sets(docs):
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_with_unlucky_sketches_are_still_confirmed():
+    # Sketches of texts that are 85% alike agree in 76% of places about once in 25,000 times.
+    sketches = np.zeros((2, near_duplicates.SKETCH), np.uint8)
+    sketches[1, 195:] = 1
+    keys = np.array([1, 2])
+    assert near_duplicates._similar_in_node(keys, sketches, keys, every=True, percent=85) == [(1, 2)]
+
+
 def test_near_duplicates_from_80_percent_leave_the_mix(spark):
     # 36 runs of five words, of which each text shares 33: 33 / 39 = 0.846 and, with one more word, 33 / 40 = 0.825.
     words = PASSAGE.split()

@@ -54,12 +54,45 @@ def test_near_duplicates_are_the_links_of_full_sets(docs):
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_links_with_unlucky_sketches_are_still_confirmed():
+def test_links_with_unlucky_sketches_are_still_looked_at():
     # Sketches of texts that are 85% alike agree in 76% of places about once in 25,000 times.
-    sketches = np.zeros((2, near_duplicates.SKETCH), np.uint8)
+    sketches = np.zeros((3, near_duplicates.SKETCH), np.uint8)
     sketches[1, 195:] = 1
-    keys = np.array([1, 2])
-    assert near_duplicates._similar_in_node(keys, sketches, keys, every=True, percent=85) == [(1, 2)]
+    sketches[2] = 2
+    assert near_duplicates._unsure_members(np.array([1, 2, 3]), sketches, 85).tolist() == [True, True, False]
+
+
+def test_crowds_around_the_threshold_get_the_groups_of_full_comparison(spark):
+    # Made-up texts from one template, most of them just below 85% alike or just above, in nodes that have to branch.
+    rng = np.random.default_rng(6)
+    texts = []
+    for _ in range(2_500):
+        words = [f"w{i}" for i in range(204)]
+        for at in rng.choice(40, rng.choice([1, 2, 3, 3, 4]), replace=False):
+            words[5 * at] = f"x{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    sets = [np.unique([hash(s) for s in shingles(t)]) for t in texts]
+    wanted = np.arange(len(texts))
+    for a, b in near_duplicates.joining_links(wanted, sets, 91):
+        wanted[wanted == max(wanted[a], wanted[b])] = min(wanted[a], wanted[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = {r["key"]: r["component_id"] for r in near_duplicates.find_near_duplicates(docs, percent=91, leaf=400).collect()}
+    assert found == dict(enumerate(wanted.tolist())) and 1 < len(set(found.values())) < len(texts)
+
+
+def test_joining_links_equal_full_comparison():
+    rng = np.random.default_rng(7)
+    for _ in range(40):
+        sets = [np.unique(rng.integers(0, 40, rng.integers(20, 60))) for _ in range(30)]
+        labels, wanted = np.arange(30), np.arange(30)
+        for a in range(30):
+            for b in range(a):
+                both = len(np.intersect1d(sets[a], sets[b]))
+                if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                    wanted[wanted == wanted[a]] = wanted[b]
+        for a, b in near_duplicates.joining_links(labels, sets, 80):
+            labels[labels == labels[a]] = labels[b]
+        assert len({*zip(labels, wanted)}) == len(set(labels)) == len(set(wanted))
 
 
 def test_near_duplicates_from_80_percent_leave_the_mix(spark):

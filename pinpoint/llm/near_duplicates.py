@@ -41,6 +41,8 @@ LEAF = 2_000
 COUNTED = 4_096
 #: Shingle hashes, of 8 bytes each, that every task may hold.
 BROADCAST_SHINGLES = 4_000_000
+#: Links, of 16 bytes each, that one task joins to groups; more are joined in rounds over all tasks.
+TASK_LINKS = 1_000_000
 #: Five standard deviations of a sketch's estimate for texts that are 80% alike; full sets confirm every link.
 SKETCH_ERROR = 0.125
 
@@ -290,8 +292,27 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, percent: int = SIMILAR_PER
     return cut_lineage(measured.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def link_groups(links: DataFrame) -> DataFrame:
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest key that links lead to, for every key of the links of one task."""
+    least: dict[int, int] = {}
+
+    def leader(key: int) -> int:
+        while (up := least.setdefault(key, key)) != key:
+            least[key] = key = least[up]
+        return key
+
+    for batch in batches:
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = leader(a), leader(b)
+            least[max(a, b)] = min(a, b)
+    keys = list(least)
+    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(map(leader, keys), pa.int64())], ["first", "component_id"])
+
+
+def link_groups(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``first`` and ``component_id``: the smallest key that links lead to, for every linked key."""
+    if links.count() <= task_links:
+        return cut_lineage(links.coalesce(1).mapInArrow(_joined, "first long, component_id long"))
     linked = links.select(F.explode(F.array("src", "dst")).alias("task_id")).distinct().withColumn("dag_id", F.lit(0))
     return cut_lineage(components(links, linked).select(F.col("task_id").alias("first"), "component_id"))
 

@@ -80,6 +80,14 @@ def test_crowds_around_the_threshold_get_the_groups_of_full_comparison(spark):
     assert found == dict(enumerate(wanted.tolist())) and 1 < len(set(found.values())) < len(texts)
 
 
+def test_groups_of_few_and_many_links_agree(spark):
+    rng = np.random.default_rng(8)
+    links = spark.createDataFrame([(int(a), int(b)) for a, b in rng.integers(0, 300, (200, 2))], "src long, dst long")
+    few, many = (near_duplicates.link_groups(links, n).collect() for n in (200, 0))
+    assert sorted(map(tuple, few)) == sorted(map(tuple, many))
+    assert near_duplicates.link_groups(links.limit(0)).count() == 0
+
+
 def test_joining_links_equal_full_comparison():
     rng = np.random.default_rng(7)
     for _ in range(40):

@@ -29,14 +29,14 @@ from pyspark.sql import types as T
 
 from pinpoint.llm.lexicon import compile_words, find_words
 from pinpoint.llm.text import read_documents
-from pinpoint.session import scratch_path
+from pinpoint.session import cut_lineage, scratch_path
 
 #: Words that the transducer holds; more make the file larger, not the result different.
 LEXICON_WORDS = 60_000
 #: Words that a task counts at a time while it looks for the frequent ones.
 COUNTED_WORDS = 200_000
 #: Texts are worked on together up to about this many characters; a longer text is taken alone.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -222,7 +222,7 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
 
 
 def frequent_words(docs: DataFrame, splitter_parts: tuple, text: str = "text", most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` most frequent words of all texts.
+    """The most frequent words of all texts, at most ``most``.
 
     A task keeps ``COUNTED_WORDS`` counts at a time and lowers them all by the next largest one when
     there are many more, so it finds every word that makes up more than one in so many of its words.
@@ -247,8 +247,16 @@ def frequent_words(docs: DataFrame, splitter_parts: tuple, text: str = "text", m
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
     found = docs.select(text).where(F.col(text) != "").mapInArrow(counted, "word string, n long")
-    ranked = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
-    return [r["word"] for r in ranked.select("word").collect()]
+    # Words are ranked by classes of about equal frequency, so only those that are wanted reach the driver.
+    ranked = cut_lineage(found.groupBy("word").agg(F.sum("n").alias("n")).select("word", F.floor(20 * F.log2("n")).alias("class")))
+    sizes = ranked.groupBy("class").count().orderBy(F.desc("class")).collect()
+    total, least = 0, None
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        least = row["class"]
+    return [] if least is None else [r["word"] for r in ranked.where(F.col("class") >= least).select("word").collect()]
 
 
 def _write_arrays(spark: SparkSession, arrays: dict[str, np.ndarray]) -> str:

@@ -56,7 +56,7 @@ def pattern_spans(text: str) -> list[Span]:
         if start < m.start():
             spans.append((start, 0, m.end()))
             done = m.end()
-    spans += [(m.start(), 1, m.end()) for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [(m.start(), 1, m.end()) for m in ADDRESS.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
     spans += [(m.start(), 2, m.end()) for m in CARD.finditer(text) if 12 <= len(digits(m[0])) <= 19 and passes_luhn(digits(m[0]))]
     spans += [(m.start(), 3, m.end()) for m in PHONE.finditer(text) if 9 <= len(digits(m[0])) <= 15]
     return sorted(spans)
@@ -205,11 +205,14 @@ def examples(text: str, rng: np.random.Generator) -> Iterator[tuple[np.ndarray,
         yield letter_classes((before + value + after).ljust(WINDOW)[:WINDOW]), np.array(tags[:WINDOW])
 
 
-def fit_tagger(docs: DataFrame, documents: int = 2_000, text: str = "text") -> Tagger:
-    """Train a tagger on at most ``documents`` documents that have personal data, chosen by a hash of their text."""
+def fit_tagger(docs: DataFrame, documents: int = 2_000, text: str = "text", places: int = 8) -> Tagger:
+    """Train a tagger on at most ``documents`` documents that have personal data, chosen by a hash of their text.
+
+    Of each, the first ``places`` stretches around a digit, plus sign or ``@`` are used.
+    """
     signed = docs.where(F.col(text).rlike("@[A-Za-z0-9-]+[.]|[+][0-9]|[0-9][0-9 .-]{10}"))
     # Only the surroundings are gathered, so a long text takes no more room than a short one.
-    near = F.concat_ws("\n", F.slice(F.regexp_extract_all(text, F.lit("(?s).{0,64}[0-9@+][0-9@+ .()-].{0,96}"), 0), 1, 8))
+    near = F.concat_ws("\n", F.slice(F.regexp_extract_all(text, F.lit("(?s).{0,64}[0-9@+][0-9@+ .()-].{0,96}"), 0), 1, places))
     rows = signed.select(F.xxhash64(text).alias("h"), near.alias("t")).orderBy("h").limit(documents).collect()
     rng = np.random.default_rng(1)
     found = [e for r in rows for e in examples(r.t, rng)]

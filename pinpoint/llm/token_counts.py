@@ -5,7 +5,7 @@ that ends there and stays apart from the last token before it.  So what matters
 letters read so far is which of their endings begin a piece, the token before each such
 ending, and how many tokens came since.  That is the state, and every transition carries the
 number of tokens it adds.  States and transitions are built from the vocabulary as texts need
-them, and are kept for later texts.
+them, and are kept for later texts.  Each distinct word of a batch is run through them once.
 
 No piece runs on from a word into the space after it, so each word starts in the same state.
 A stretch of text that starts at a word therefore adds the same number whatever came before
@@ -18,9 +18,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
-import sentencepiece
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +32,23 @@ from pinpoint.llm.text import read_documents
 
 SPACE = "▁"
 WORDS = re.compile(r" *[^ ]+| +")
-#: Words and transitions that a process keeps at most; beyond that it starts anew.
-KEPT = 400_000
+#: Words and states that a process keeps at most; beyond that it forgets the older half, or all states.
+KEPT_WORDS = 1_000_000
+KEPT_STATES = 400_000
+#: Texts are worked on together up to about this many characters; a longer text is taken alone.
+SLICE_CHARS = 2_000_000
 
 #: (ending, the token before it, tokens since), longest ending first.
 State = tuple[tuple[str, str | None, int], ...]
 START: State = (("", None, 0),)
 
 
+def _make_room(kept: dict) -> None:
+    if len(kept) > KEPT_WORDS:
+        for key in list(islice(kept, KEPT_WORDS // 2)):
+            del kept[key]
+
+
 class TokenTransducer(dict):
     """Token counts of words: a word looked up for the first time is run through the transducer."""
 
@@ -46,7 +57,7 @@ class TokenTransducer(dict):
         super().__init__()
         self.ranks = ranks
         self.begins = {piece[:n] for piece in ranks for n in range(1, len(piece))}
-        self.edges: dict[tuple[State, str], tuple[State, int]] = {}
+        self.restart()
         self.apart: dict[tuple[str | None, str], bool] = {}
         if any(SPACE in piece.lstrip(SPACE) for piece in ranks):
             raise ValueError("the vocabulary has pieces that run past the end of a word")
@@ -54,6 +65,8 @@ class TokenTransducer(dict):
     @classmethod
     def load(cls, path: str) -> TokenTransducer:
         """Compile a sentencepiece BPE model with byte fallback."""
+        import sentencepiece
+
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         plain = [i for i in range(len(model)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         return cls({model.id_to_piece(i): model.get_score(i) for i in plain})
@@ -72,8 +85,7 @@ class TokenTransducer(dict):
         """Whether ``before`` and ``piece`` side by side are tokenized as just these two."""
         key = (before, piece)
         if key not in self.apart:
-            if len(self.apart) > KEPT:
-                self.apart.clear()
+            _make_room(self.apart)
             self.apart[key] = self.merged((before or "") + piece) == [*([before] if before else []), piece]
         return self.apart[key]
 
@@ -91,25 +103,53 @@ class TokenTransducer(dict):
         open_ends = [(e + letter, before, since - added) for e, before, since in state if e + letter in self.begins]
         return (*open_ends, ("", last, 0)), added
 
+    def restart(self) -> None:
+        """Forget all states but the first; they are numbered as they are met."""
+        self.numbers: dict[State, int] = {START: 0}
+        self.states: list[State] = [START]
+        self.arcs: list[dict[str, tuple[int, int]]] = [{}]
+
     def __missing__(self, word: str) -> int:
-        state, count = START, 0
+        if len(self.states) > KEPT_STATES:
+            self.restart()
+        state, count, arcs = 0, 0, self.arcs
         for letter in word.replace(" ", SPACE):
-            edge = self.edges.get((state, letter))
-            if edge is None:
-                if len(self.edges) > KEPT:
-                    self.edges.clear()
-                edge = self.edges[state, letter] = self.step(state, letter)
-            state, added = edge
+            arc = arcs[state].get(letter)
+            if arc is None:
+                after, added = self.step(self.states[state], letter)
+                number = self.numbers.setdefault(after, len(self.states))
+                if number == len(self.states):
+                    self.states.append(after)
+                    arcs.append({})
+                arc = arcs[state][letter] = number, added
+            state, added = arc
             count += added
-        if len(self) > KEPT:
-            self.clear()
+        _make_room(self)
         if len(word) < 64:
             self[word] = count
         return count
 
-    def count(self, text: str) -> int:
-        """The number of tokens of a whole text, which is read as if a space came before it."""
-        return sum(map(self.__getitem__, WORDS.findall(" " + text))) if text else 0
+    def counts(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each text, which is read as if a space came before it.
+
+        The vocabulary writes a space as ``SPACE`` and reads that character as a space.
+        """
+        words = [WORDS.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        coded = pa.array(chain.from_iterable(words), pa.large_string()).dictionary_encode()
+        own = np.array([self[w] for w in coded.dictionary.to_pylist()], np.int64)
+        sums = np.concatenate([[0], np.cumsum(own[coded.indices.to_numpy()])])
+        return np.diff(sums[np.cumsum([0, *map(len, words)])])
+
+
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    part, size = [], 0
+    for text in texts:
+        if part and size + len(text) > SLICE_CHARS:
+            yield part
+            part, size = [], 0
+        part.append(text)
+        size += len(text)
+    yield part
 
 
 @lru_cache(maxsize=1)
@@ -132,12 +172,10 @@ def count_tokens(docs: DataFrame, model_path: str, carry: list[str] | None = Non
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(name)
         for batch in batches:
-            sizes, counts = [], []
-            for value in batch.column(1):
-                body = value.as_py() or ""
-                sizes.append(len(body.encode()))
-                counts.append(transducer.count(body))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], schema.names)
+            texts = batch.column(1).fill_null("")
+            counts = np.concatenate([transducer.counts(part) for part in _slices(texts.to_pylist())])
+            sizes = pc.binary_length(texts).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(counts, pa.int64())], schema.names)
 
     return named.mapInArrow(counted, schema)
 

@@ -237,7 +237,7 @@ def test_tagger_adds_adjacent_cards_and_national_phone_numbers():
     assert personal_data.find_personal_data(plain, tagger) == ([], [])
 
 
-def test_token_counts_equal_the_librarys():
+def test_token_counts_equal_the_librarys(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
     if not os.path.exists(path):
@@ -245,9 +245,19 @@ def test_token_counts_equal_the_librarys():
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     transducer = token_counts.TokenTransducer.load(path)
     rng = np.random.default_rng(5)
-    made = ["".join(rng.choice(list("aeinst h.\n é<>1"), 40)) for _ in range(300)]
-    for text in [*made, *[t or "" for t in TEXTS], "  a  ", "<s> </s>", "😀😀"]:
-        assert transducer.count(text) == len(library.encode(text))
+    made = ["".join(rng.choice(list("aeinst h.\n é<>1▁"), 40)) for _ in range(300)]
+    texts = [*made, *[t or "" for t in TEXTS], "  a  ", "<s> </s>", "😀😀", "▁ ", "a▁ ", "▁", "word " * 50_000]
+    assert transducer.counts(texts).tolist() == [len(ids) for ids in library.encode(texts)]
+    rows = [(i, t, 1) for i, t in enumerate(texts)] + [(0, None, None), (0, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
+    found = [(r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(docs, path).collect()]
+    assert sorted(found) == sorted([(len(t.encode()), len(library.encode(t))) for t in texts] + [(0, 0)] * 2)
+    assert token_counts.count_tokens(docs.limit(0), path).count() == 0
+
+
+def test_addresses_with_very_many_leading_zeros():
+    zeros = "0" * 5_000
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.4 {zeros}256.2.3.4 0.0.0.0") == [(0, 1, 5_007), (5_018, 1, 5_025)]
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):

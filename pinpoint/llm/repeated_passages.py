@@ -92,7 +92,7 @@ def _part_runs(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             firsts.setdefault(digests[row], int(row))
         chosen = np.sort(np.fromiter(firsts.values(), np.int64))
         keys = keys[chosen].astype(np.int64)
-        for first, data, bounds in text_slices(texts.take(pa.array(chosen)), 1 << 22):
+        for first, data, bounds in text_slices(texts.take(pa.array(chosen))):
             rows, _, _, seeds, names = seed_runs(data, bounds)
             part = (seeds % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")

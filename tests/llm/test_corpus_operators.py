@@ -257,7 +257,7 @@ def test_token_counts_equal_the_librarys(spark):
 
 def test_addresses_with_very_many_leading_zeros():
     zeros = "0" * 5_000
-    assert personal_data.pattern_spans(f"{zeros}1.2.3.4 {zeros}256.2.3.4 0.0.0.0") == [(0, 1, 5_007), (5_018, 1, 5_025)]
+    assert personal_data.pattern_spans(f"{zeros}1.2.3.4 {zeros}256.2.3.4 0.0.0.0") == [(0, 1, 5_007), (10_018, 1, 10_025)]
 
 
 def test_toxicity_on_held_out_documents(spark, data_root):

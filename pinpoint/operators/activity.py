@@ -12,7 +12,7 @@ partitioning the windows already use, so the big side is shuffled once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -34,35 +34,30 @@ def _with_bucket(df: DataFrame, minutes: int) -> DataFrame:
 
 
 def previous_request(
-    requests: DataFrame, bucket_minutes: int = BUCKET_MINUTES
+    requests: DataFrame, bucket_minutes: int = BUCKET_MINUTES, carry: Sequence[str] = ("lat", "lon")
 ) -> DataFrame:
     """Per request with device and ts, the device's previous request in (ts, request_id) order.
 
-    Adds ``prev_request_id, prev_ts, prev_lat, prev_lon`` (NULL for a device's
-    first request) and ``_bucket``.
+    Adds ``prev_request_id``, ``prev_ts`` and ``prev_<column>`` for the columns ``carry`` (NULL
+    for a device's first request), and ``_bucket``.
     """
     rows = _with_bucket(
         requests.where(F.col("device_id").isNotNull() & F.col("ts").isNotNull()), bucket_minutes
     )
-    row = F.struct("ts", "request_id", "lat", "lon")
+    row = F.struct("ts", "request_id", *carry)
     w = Window.partitionBy("device_id", "_bucket").orderBy("ts", "request_id")
     inside = rows.withColumn("_prev", F.lag(row).over(w))
     last = rows.groupBy("device_id", "_bucket").agg(
         F.max_by(row, F.struct("ts", "request_id")).alias("_last")
     )
     wb = Window.partitionBy("device_id").orderBy("_bucket")
-    carry = last.select(
+    earlier = last.select(
         "device_id", "_bucket", F.lag("_last").over(wb).alias("_carry")
     )
-    joined = inside.join(carry, ["device_id", "_bucket"], "left")
+    joined = inside.join(earlier, ["device_id", "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.withColumns(
-        {
-            "prev_request_id": prev["request_id"],
-            "prev_ts": prev["ts"],
-            "prev_lat": prev["lat"],
-            "prev_lon": prev["lon"],
-        }
+        {f"prev_{column}": prev[column] for column in ("request_id", "ts", *carry)}
     ).drop("_prev", "_carry")
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinpoint.functions.geo import is_finite
-from pinpoint.operators import activity, quality
+from pinpoint.operators import activity, quality, senders
 from pinpoint.plans.common import all_distinct_requests, cleaned_requests
 from pinpoint.plans.publish import publish
+from pinpoint.sources.tables import read_table
 
 DEVICE_COLUMNS = ["device_id", "ts", "lat", "lon"]
 
@@ -64,6 +65,13 @@ def request_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sender_quality_by_app(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Broken, late and heavy sending by the device type and app version installed at the time."""
+    requests = all_distinct_requests(spark, source_dir, [*DEVICE_COLUMNS, "received_at"])
+    installs = read_table(spark, source_dir, "device_install")
+    return senders.quality_by_kind(senders.latest_install(requests, installs))
+
+
 def city_request_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests by normalised country and city with subtotals and a grand total."""
     return quality.city_rollup(all_distinct_requests(spark, source_dir, ["country", "city"]))
@@ -239,3 +247,25 @@ cleaned AS (SELECT DISTINCT * FROM request_log
 SELECT CAST(floor(lat * 10) AS BIGINT) AS cell_lat, CAST(floor(lon * 10) AS BIGINT) AS cell_lon,
   count(*) AS requests, count(DISTINCT device_id) AS devices
 FROM cleaned WHERE isfinite(lat) AND isfinite(lon) GROUP BY 1, 2"""
+
+SENDER_QUALITY_BY_APP_SQL = (
+    "WITH "
+    + DISTINCT_REQUESTS_CTE
+    + """,
+kind AS (
+  SELECT r.request_id, arg_max(struct_pack(t := lower(trim(i.device_type, ' ')), v := i.app_version), (i.installed_at, i.install_id)) AS k
+  FROM distinct_requests r JOIN device_install i ON i.device_id = r.device_id AND i.installed_at <= coalesce(r.ts, r.received_at)
+  GROUP BY r.request_id),
+rows AS (
+  SELECT k.t AS device_type, k.v AS app_version, r.*,
+    lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) OR abs(lat) > 90 OR abs(lon) > 180 OR (lat = 0 AND lon = 0) AS bad
+  FROM distinct_requests r LEFT JOIN kind USING (request_id)),
+per AS (SELECT device_type, app_version, device_id, count(*) AS n FROM rows WHERE device_id IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM per QUALIFY row_number() OVER (PARTITION BY device_type, app_version ORDER BY n DESC, device_id) = 1),
+sums AS (
+  SELECT device_type, app_version, count(*) AS requests, count(DISTINCT device_id) AS devices, count(*) FILTER (WHERE ts IS NULL) AS null_ts,
+    count(*) FILTER (WHERE bad) AS bad_position, count(*) FILTER (WHERE received_at - ts > INTERVAL 2 HOUR) AS late
+  FROM rows GROUP BY ALL)
+SELECT s.*, top.device_id AS top_device, top.n AS top_requests
+FROM sums s LEFT JOIN top ON s.device_type IS NOT DISTINCT FROM top.device_type AND s.app_version IS NOT DISTINCT FROM top.app_version"""
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinpoint.operators import graph
+from pinpoint.operators import graph, timetable
 from pinpoint.plans.publish import publish
 from pinpoint.session import cut_lineage
 from pinpoint.sources.tables import read_table
@@ -67,6 +67,12 @@ def task_longest_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.longest_chains(_edges(spark, source_dir), _tasks(spark, source_dir))
 
 
+def task_slack(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest start of every task, and how far it can slip without delaying its DAG."""
+    edges = graph.dependency_edges(read_table(spark, source_dir, "task_dependency"))
+    return timetable.task_slack(edges, _tasks(spark, source_dir))
+
+
 def task_graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weakly connected components of the task graph beside the declared DAG."""
     return graph.components(_edges(spark, source_dir), _tasks(spark, source_dir))
@@ -360,3 +366,21 @@ SELECT q.question_id, g.goal_dag IS NOT NULL AS goal_known,
   g.goal_dag IS NOT NULL AND coalesce(per.unknown_starts, 0) = 0
     AND coalesce(per.foreign_starts, 0) = 0 AS valid
 FROM schedule_question q JOIN g USING (question_id) LEFT JOIN per USING (question_id)"""
+
+TASK_SLACK_SQL = (
+    "WITH RECURSIVE "
+    + EDGES_CTE
+    + """,
+t AS (SELECT task_id, dag_id, coalesce(est_minutes, 0) AS m FROM task),
+ie AS (SELECT e.src, e.dst FROM e JOIN t a ON a.task_id = e.src JOIN t b ON b.task_id = e.dst WHERE a.dag_id = b.dag_id),
+ahead(node, minutes) AS (
+  SELECT task_id, 0 FROM t UNION SELECT ie.dst, a.minutes + t.m FROM ahead a JOIN ie ON ie.src = a.node JOIN t ON t.task_id = a.node),
+behind(node, minutes) AS (
+  SELECT task_id, m FROM t UNION SELECT ie.src, b.minutes + t.m FROM behind b JOIN ie ON ie.dst = b.node JOIN t ON t.task_id = ie.src),
+s AS (SELECT node, max(minutes) AS earliest FROM ahead GROUP BY node),
+r AS (SELECT node, max(minutes) AS rest FROM behind GROUP BY node),
+d AS (SELECT dag_id, max(earliest + m) AS length FROM t JOIN s ON s.node = task_id GROUP BY dag_id)
+SELECT task_id, dag_id, CAST(earliest AS BIGINT) AS earliest_start, CAST(length - rest AS BIGINT) AS latest_start,
+  CAST(length - rest - earliest AS BIGINT) AS slack
+FROM t JOIN s ON s.node = task_id JOIN r ON r.node = task_id JOIN d USING (dag_id)"""
+)

@@ -108,22 +108,17 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     )
 
 
-def typed_requests(parsed: DataFrame) -> DataFrame:
-    """One row per request_id among valid records: least (landed_at, feed_file, line_no) wins.
+def first_lines(parsed: DataFrame) -> DataFrame:
+    """One row per request_id among valid records, with ``landed_at``: least (landed_at, feed_file, line_no) wins.
 
     ``min`` over a struct led by the ordering keys is a single aggregate with
     map-side combining; the payload rides along in the struct.
     """
     valid = parsed.where(F.col("reason").isNull())
-    best = valid.groupBy("request_id").agg(
-        F.min(
-            F.struct(
-                "landed_at", "feed_file", "line_no", "ts", "country", "province",
-                "city", "lat", "lon", "device_id",
-            )
-        ).alias("_b")
-    )
-    return best.select(
-        "request_id",
-        *[F.col(f"_b.{c}").alias(c) for c in TYPED_COLUMNS if c != "request_id"],
-    ).select(*TYPED_COLUMNS)
+    columns = ["landed_at", "feed_file", "line_no", "ts", "country", "province", "city", "lat", "lon", "device_id"]
+    return valid.groupBy("request_id").agg(F.min(F.struct(*columns)).alias("_b")).select("request_id", "_b.*")
+
+
+def typed_requests(parsed: DataFrame) -> DataFrame:
+    """The typed columns of the first valid line of every request."""
+    return first_lines(parsed).select(*TYPED_COLUMNS)

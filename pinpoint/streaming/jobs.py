@@ -17,6 +17,7 @@ from pinpoint.operators import activity
 from pinpoint.operators.nearest import label_nearest, plan_search
 from pinpoint.operators.profile import PI
 from pinpoint.operators.quality import is_late
+from pinpoint.sources import feed
 from pinpoint.sources.tables import usable_pois
 from pinpoint.streaming.runner import BatchStore, run_batches
 
@@ -282,3 +283,34 @@ def device_sessions_stream(
             F.col("places").cast("long"),
         )
     )
+
+
+ARRIVAL = ["landed_at", "feed_file", "line_no"]
+FEED_SCHEMA = (
+    "request_id bigint, landed_at timestamp_ntz, feed_file string, line_no bigint, ts timestamp_ntz, country string, "
+    "province string, city string, lat double, lon double, device_id bigint"
+)
+INVALID_SCHEMA = "feed_file string, line_no bigint, landed_at timestamp_ntz, line string, reason string"
+
+
+def ingest_feed(spark: SparkSession, stream: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Parse streamed request lines; returns the typed requests and the quarantine of invalid lines.
+
+    Of the valid lines of a request, the first in order of landing, file and line counts.  A batch
+    appends only requests that are new or stand earlier than what the table has, and the table is
+    read with the earliest line of each.  So neither the division into batches nor the order in
+    which files are picked up changes the result.  After a stop, a new call with the same ``root``
+    goes on behind the last finished batch.
+    """
+    store = BatchStore(spark, root)
+
+    def process(batch: DataFrame, batch_id: int):
+        parsed = feed.parse_feed(batch)
+        rows = feed.first_lines(parsed)
+        held = store.read("requests", FEED_SCHEMA).groupBy("request_id").agg(F.min(F.struct(*ARRIVAL)).alias("held"))
+        new = rows.join(held, "request_id", "left").where(F.col("held").isNull() | (F.struct(*ARRIVAL) < F.col("held")))
+        return {"requests": new.drop("held"), "quarantine": feed.quarantine(parsed)}
+
+    run_batches(spark, stream, store, process, "ingest_feed")
+    kept = feed.first_lines(store.read("requests", FEED_SCHEMA).withColumn("reason", F.lit(None)))
+    return kept.select(*feed.TYPED_COLUMNS), store.read("quarantine", INVALID_SCHEMA)

@@ -97,6 +97,17 @@ def request_stream(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
+    """The lines of request files landing in ``landing`` as a stream of Parquet files."""
+    return (
+        spark.readStream.schema("feed_file string, line_no bigint, line string, landed_at timestamp_ntz")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .parquet(landing)
+    )
+
+
 def run_batches(
     spark: SparkSession,
     stream: DataFrame,

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["request_log", "request_feed", "poi", "task", "task_dependency", "schedule_question"]
+TABLES = ["request_log", "request_feed", "device_install", "poi", "task", "task_dependency", "schedule_question"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,9 @@ import pytest
 
 from pinpoint.plans import poi_jobs as P
 from pinpoint.plans import request_jobs as R
+from pinpoint.plans import site_jobs as S
 from pinpoint.plans import task_jobs as T
+from pinpoint.plans import visit_jobs as V
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -64,6 +66,13 @@ CASES = {
     "task_prerequisites": (T.task_prerequisites, T.TASK_PREREQUISITES_SQL),
     "question_run_cost": (T.question_run_cost, T.QUESTION_RUN_COST_SQL),
     "question_validation": (T.question_validation, T.QUESTION_VALIDATION_SQL),
+    "task_slack": (T.task_slack, T.TASK_SLACK_SQL),
+    "sender_quality_by_app": (R.sender_quality_by_app, R.SENDER_QUALITY_BY_APP_SQL),
+    "poi_coverage_gaps": (S.poi_coverage_gaps, S.POI_COVERAGE_GAPS_SQL),
+    "poi_dwell_time": (V.poi_dwell_time, V.POI_DWELL_TIME_SQL),
+    "poi_visitor_retention": (V.poi_visitor_retention, V.POI_VISITOR_RETENTION_SQL),
+    "poi_weekend_test": (V.poi_weekend_test, V.POI_WEEKEND_TEST_SQL),
+    "anonymous_heatmap": (V.anonymous_heatmap, V.ANONYMOUS_HEATMAP_SQL),
 }
 
 SCALES = ["sf0.01", "odd"]

@@ -146,7 +146,8 @@ def plan_mix(
     shards = split_draws(drawn.where("n_draws > 0"), levels, seed) if words else None
     named = drawn.select("place", "blocks", "passes", "cut_block", "picked")
     if shards is None:
-        empty = named.select("place", F.lit(0).cast("long").alias("block"), F.array().cast("array<bigint>").alias("shards"), "picked")
+        part = F.lit(None).cast("struct<shard: bigint, keys: array<bigint>>").alias("part")
+        empty = named.select("place", F.lit(0).cast("long").alias("block"), F.array().cast("array<bigint>").alias("shards"), part)
         return MixPlan(drawn, empty.where(F.lit(False)))
     # split_draws numbers the sources that have draws; count them again in the same order.
     ranked = named.join(drawn.where("n_draws > 0").select("place", F.row_number().over(Window.orderBy("place")).alias("rank")), "place")

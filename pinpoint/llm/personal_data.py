@@ -205,17 +205,31 @@ def examples(text: str, rng: np.random.Generator) -> Iterator[tuple[np.ndarray,
         yield letter_classes((before + value + after).ljust(WINDOW)[:WINDOW]), np.array(tags[:WINDOW])
 
 
-def fit_tagger(docs: DataFrame, documents: int = 2_000, text: str = "text", places: int = 8) -> Tagger:
-    """Train a tagger on at most ``documents`` documents that have personal data, chosen by a hash of their text.
+def training_texts(docs: DataFrame, documents: int, text: str = "text", places: int = 8) -> list[str]:
+    """The surroundings of personal data in about ``documents`` different texts, the same ones on every run.
 
-    Of each, the first ``places`` stretches around a digit, plus sign or ``@`` are used.
+    Texts are chosen by their hash.  A first pass counts those with personal data, so that the
+    second sends on only hashes below a limit, whatever the number of partitions and copies.
     """
     signed = docs.where(F.col(text).rlike("@[A-Za-z0-9-]+[.]|[+][0-9]|[0-9][0-9 .-]{10}"))
+    hashed = signed.select(F.xxhash64(text).alias("h"), text)
+    known = hashed.agg(F.approx_count_distinct("h", 0.02)).first()[0]
+    # Hashes spread evenly over 64 bits; a tenth more than wanted makes up for errors of the count.
+    limit = min(int(2**64 * 1.1 * documents / max(known, 1)) - 2**63, 2**63 - 1)
     # Only the surroundings are gathered, so a long text takes no more room than a short one.
     near = F.concat_ws("\n", F.slice(F.regexp_extract_all(text, F.lit("(?s).{0,64}[0-9@+][0-9@+ .()-].{0,96}"), 0), 1, places))
-    rows = signed.select(F.xxhash64(text).alias("h"), near.alias("t")).orderBy("h").limit(documents).collect()
+    chosen = hashed.where(F.col("h") <= limit).select("h", near.alias("t")).groupBy("h").agg(F.min("t").alias("t"))
+    return [r.t for r in sorted(chosen.collect())[:documents]]
+
+
+def fit_tagger(docs: DataFrame, documents: int = 2_000, text: str = "text", places: int = 8) -> Tagger:
+    """Train a tagger on at most ``documents`` different texts that have personal data.
+
+    Of each, the first ``places`` stretches around a digit, plus sign or ``@`` are used; the
+    tagger then reads whole texts.
+    """
     rng = np.random.default_rng(1)
-    found = [e for r in rows for e in examples(r.t, rng)]
+    found = [e for t in training_texts(docs, documents, text, places) for e in examples(t, rng)]
     return train(np.array([f[0] for f in found]), np.array([f[1] for f in found]))
 
 

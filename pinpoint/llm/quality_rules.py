@@ -1,15 +1,19 @@
 """Quality filtering by weak supervision.
 
-A dozen hand-written rules look at the statistics of a text.  Each votes ``bad`` or
-``good`` or abstains, and none of them decides alone.  Expectation-maximisation over all
-documents estimates how often each rule casts each vote on good and on bad documents,
-without any labels, and every document gets the posterior probability that it is good.
+Ten hand-written rules look at the statistics of a text.  Each votes ``bad`` or ``good`` or
+abstains, and none of them decides alone.  Texts are bad in several ways, each of which trips
+rules of its own, so the model has one kind of good text and a few kinds of bad ones.
+Expectation-maximisation over all documents estimates, without any labels, how common each
+kind is and how often each rule blames it, and every document gets the posterior probability
+that it is good.  A rule that often speaks up alone is found to blame good texts and counts
+for little; rules that agree count for much.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +24,22 @@ from pinpoint.session import cut_lineage
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 BAD, ABSTAIN, GOOD = 0, 1, 2
-#: The largest share of good documents that a rule may blame.
-MAX_FALSE_ALARMS = 0.002
+#: No rule blames more than this share of the good texts; it tells the good kind from the bad ones.
+MOST_BLAMED = 0.2
 
 #: Name: (the measure, the part of a text it is taken of, bad from here, good up to here).
 CEILINGS = {
-    "symbols": ("n_symbols", "n_words", 0.2, 0.05),
+    "symbols": ("n_symbols", "n_words", 0.1, 0.02),
     "repeated_words": ("n_repeat_words", "n_words", 0.3, 0.1),
-    "repeated_lines": ("n_dup_lines", "n_lines", 0.5, 0.1),
-    "capitals": ("n_upper", "word_chars", 0.4, 0.15),
-    "digits": ("n_digits", "word_chars", 0.3, 0.1),
-    "marks": ("n_marks", "n_words", 1.0, 0.5),
-    "word_length": ("word_chars", "n_words", 15.0, 10.0),
+    "repeated_lines": ("n_dup_lines", "n_lines", 0.3, 0.1),
+    "capitals": ("n_upper", "word_chars", 0.3, 0.15),
+    "digits": ("n_digits", "word_chars", 0.2, 0.1),
+    "marks": ("n_marks", "n_words", 0.5, 0.3),
+    "word_length": ("word_chars", "n_words", 10.0, 8.0),
 }
-RULES = [*CEILINGS, "length", "vocabulary"]
+RULES = [*CEILINGS, "length", "vocabulary", "letters"]
+#: A kind of text: its share of all, and how often each rule that votes blames it.
+Kind = tuple[float, list[float]]
 
 
 def rule_votes() -> dict[str, Column]:
@@ -46,55 +52,58 @@ def rule_votes() -> dict[str, Column]:
     for name, (measure, whole, bad, good) in CEILINGS.items():
         share = F.col(measure) / F.greatest(F.col(whole), F.lit(1))
         votes[name] = vote(share >= bad, share <= good)
-    votes["length"] = vote(F.col("n_words") < MIN_WORDS, F.col("n_words") >= 3 * MIN_WORDS)
+    votes["length"] = vote(F.col("n_words") < 50, F.col("n_words") >= 100)
     # Long texts use their words again; up to 200 words, few distinct ones mean a stuck text.
     variety = F.col("n_distinct_words") / F.greatest(F.least(F.col("n_words"), F.lit(200)), F.lit(1))
     votes["vocabulary"] = vote(variety < 0.3, variety >= 0.5)
+    letters = F.col("n_letters") / F.greatest(F.col("word_chars"), F.lit(1))
+    votes["letters"] = vote(letters < 0.8, letters >= 0.9)
     return votes
 
 
-def estimate_rules(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) -> tuple[float, list[tuple[float, float]]]:
-    """The share of good documents, and how often each rule that votes blames a bad one and a good one.
+def estimate_kinds(patterns: list[tuple[tuple[int, ...], int]], bad_kinds: int = 3, rounds: int = 500) -> list[Kind]:
+    """The kinds of text that explain the votes best: the good one, then at most ``bad_kinds`` bad ones.
 
-    ``patterns`` has every combination of votes that occurs and how many documents cast
-    it.  That is at most 3 to the power of the number of rules, whatever the corpus size.
-    Rules are written to be precise and narrow: each knows one kind of bad text, and
-    ``MAX_FALSE_ALARMS`` bounds how often it may blame a good document.  Without that bound
-    the two classes settle on whichever kind of bad text trips the most rules at once, and
-    take the other kinds for good.  Without documents, the start values are returned.
+    ``patterns`` has every combination of votes that occurs and how many documents cast it.
+    That is at most 3 to the power of the number of rules, whatever the corpus size.  The bad
+    kinds start from the most frequent combinations in which two or more rules blame a text,
+    at least half of them other rules than in each combination chosen before.  Where no two
+    rules ever agree, only the good kind is left.
     """
-    good, chances = 0.9, [(0.25, MAX_FALSE_ALARMS) for _ in RULES]
-    total = sum(n for _, n in patterns)
-    for _ in range(rounds if total else 0):
-        # One made-up document in a hundred keeps a rule that never votes at its start values.
-        blamed = [[0.0025 * total, 0.01 * total * MAX_FALSE_ALARMS] for _ in RULES]
-        voted = [[0.01 * total, 0.01 * total] for _ in RULES]
-        kept = 0.0
-        for votes, n in patterns:
-            p = posterior(votes, good, chances)
-            kept += n * p
-            for rule, v in enumerate(votes):
-                if v != ABSTAIN:
-                    for truth, share in enumerate((n * (1 - p), n * p)):
-                        voted[rule][truth] += share
-                        blamed[rule][truth] += share * (v == BAD)
-        before, good = good, min(max(kept / total, 0.5), 0.99)
-        chances = [(b / v, min(g / w, MAX_FALSE_ALARMS)) for (b, g), (v, w) in zip(blamed, voted)]
-        if abs(before - good) < 1e-9:
+    patterns = sorted(patterns, key=lambda p: (-p[1], p[0]))
+    votes = np.array([v for v, _ in patterns]).reshape(-1, len(RULES))
+    times = np.array([n for _, n in patterns], float)
+    blamed, cleared = (votes == BAD).astype(float), (votes == GOOD).astype(float)
+    starts: list[np.ndarray] = []
+    for row in blamed[blamed.sum(axis=1) >= 2]:
+        if len(starts) < bad_kinds and all(2 * (row @ s) <= row.sum() for s in starts):
+            starts.append(row)
+    chances = np.vstack([np.full(len(RULES), 0.05), *[0.05 + 0.85 * s for s in starts]])
+    shares = np.array([0.9, *[0.1 / len(starts)] * len(starts)]) if len(starts) else np.ones(1)
+    for _ in range(rounds if len(starts) else 0):
+        fit = np.log(shares) + blamed @ np.log(chances).T + cleared @ np.log(1 - chances).T
+        belongs = np.exp(fit - fit.max(axis=1, keepdims=True))
+        belongs *= (times / belongs.sum(axis=1))[:, None]
+        # A few made-up documents keep every share and chance above zero and below one.
+        before, shares = shares, (belongs.sum(axis=0) / times.sum() + 0.001) / (1 + 0.001 * len(shares))
+        few = 0.0001 * times.sum()
+        chances = (belongs.T @ blamed + 0.1 * few) / (belongs.T @ (blamed + cleared) + few)
+        chances[0] = np.minimum(chances[0], MOST_BLAMED)
+        if abs(before - shares).max() < 1e-9:
             break
-    return good, chances
+    return [(float(share), chance.tolist()) for share, chance in zip(shares, chances)]
 
 
-def vote_weights(chance: tuple[float, float]) -> list[float]:
-    """What a vote (bad, abstain, good) adds to the log odds that a document is good."""
-    on_bad, on_good = chance
-    return [math.log(on_good / on_bad), 0.0, math.log((1 - on_good) / (1 - on_bad))]
-
-
-def posterior(votes: tuple[int, ...], good: float, chances: list[tuple[float, float]]) -> float:
-    """The probability that a document with these votes is good."""
-    odds = math.log(good / (1 - good)) + sum(vote_weights(c)[v] for c, v in zip(chances, votes))
-    return 1 / (1 + math.exp(-odds))
+def good_probability(votes: list[Column], kinds: list[Kind]) -> Column:
+    """The probability that a document with these votes is of the first of ``kinds``."""
+    (good, on_good), *bad = kinds
+    others = F.lit(0.0)
+    for share, on_bad in bad:
+        odds = F.lit(math.log(share / good))
+        for vote, b, g in zip(votes, on_bad, on_good):
+            odds = odds + F.when(vote == BAD, math.log(b / g)).when(vote == GOOD, math.log((1 - b) / (1 - g))).otherwise(0.0)
+        others = others + F.exp(odds)
+    return 1 / (1 + others)
 
 
 def filter_by_votes(docs: DataFrame, carry: list[str] | None = None, text: str = "text") -> DataFrame:
@@ -111,12 +120,8 @@ def filter_by_votes(docs: DataFrame, carry: list[str] | None = None, text: str =
     judged = cut_lineage(judged.select("row", *COUNTS, *[f"vote_{k}" for k in RULES]))
     names = [f"vote_{k}" for k in RULES]
     patterns = [(tuple(r[:-1]), r[-1]) for r in judged.groupBy(*names).count().collect()]
-    good, chances = estimate_rules(patterns)
-    odds = F.lit(math.log(good / (1 - good)))
-    for name, chance in zip(names, chances):
-        odds = odds + F.get(F.array(*map(F.lit, vote_weights(chance))), F.col(name))
+    quality = good_probability([F.col(n) for n in names], estimate_kinds(patterns))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    quality = 1 / (1 + F.exp(-odds))
     return judged.select(
         "row", *COUNTS, failed.alias("base_failed"), quality.alias("quality"), (~failed & (quality >= 0.5)).alias("kept")
     )

@@ -15,7 +15,7 @@ REPEAT_WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-DETAILS = ["n_chars_all", "n_upper", "n_marks", "n_digits", "n_lines", "n_distinct_words"]
+DETAILS = ["n_chars_all", "n_letters", "n_upper", "n_marks", "n_digits", "n_lines", "n_distinct_words"]
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -63,11 +63,12 @@ def with_text_statistics(docs: DataFrame, carry: list[str] | None = None, text:
         F.filter(F.split(body, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
         count(SYMBOLS).alias("n_symbols"),
         F.char_length(body).cast("long").alias("n_chars_all"),
+        count("[\\p{L}\\p{M}]").alias("n_letters"),
         count("\\p{Lu}").alias("n_upper"),
         count("[.,;:!?]").alias("n_marks"),
         count("[0-9]").alias("n_digits"),
     )
-    counts = ["row", "n_symbols", "n_chars_all", "n_upper", "n_marks", "n_digits"]
+    counts = ["row", "n_symbols", "n_chars_all", "n_letters", "n_upper", "n_marks", "n_digits"]
     hashed = read.select(
         *counts,
         F.size("w").cast("long").alias("n_words"),

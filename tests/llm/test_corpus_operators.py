@@ -116,7 +116,7 @@ def test_near_duplicates_from_80_percent_leave_the_mix(spark):
 def test_contained_items_are_found_in_long_texts(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, "never seen in any of these texts at all"), (3, None), (4, "two words")], "item_id long, text string")
     kept = {r["doc_id"] for r in decontamination.remove_contaminated(docs, items).collect()}
-    assert kept == set(range(len(TEXTS))) - {0, 1, 2, 3}
+    assert kept == set(range(len(TEXTS))) - {0, 1, 2, 3, 8}
 
 
 def test_repeated_bytes_are_cut_as_by_brute_force(docs):

@@ -11,6 +11,7 @@ from pinpoint.functions.geo import is_finite
 from pinpoint.operators import activity, quality, senders
 from pinpoint.plans.common import all_distinct_requests, cleaned_requests
 from pinpoint.plans.publish import publish
+from pinpoint.session import scratch_path
 from pinpoint.sources.tables import read_table
 
 DEVICE_COLUMNS = ["device_id", "ts", "lat", "lon"]
@@ -91,6 +92,10 @@ def request_hotspots(spark: SparkSession, source_dir: str, k: int = 8, seed: int
     placed = cleaned_requests(spark, source_dir, []).where(
         is_finite("lat") & is_finite("lon") & (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
     ).select("lat", "lon")
+    # k-means reads its input many times, and as an RDD, which a join's sorted rows don't allow.
+    path = scratch_path(spark, "hotspots")
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(placed)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     counts = model.transform(features).groupBy("cluster").agg(F.count(F.lit(1)).alias("requests"))

@@ -73,6 +73,20 @@ def test_incremental_ingest_survives_a_stop(spark, monkeypatch):
     assert _rows(quarantined, ["feed_file", "line_no"]) == [("a.csv", 3)]
 
 
+def test_a_run_takes_all_deliveries_of_a_day(spark):
+    feed = _feed(spark)
+    later = feed.where("feed_file = 'b.csv'").selectExpr(
+        "'c.csv' AS feed_file", "line_no", "replace(line, '3,', '4,') AS line", "landed_at + INTERVAL 1 DAY AS landed_at"
+    )
+    feed, root = feed.unionByName(later), _root()
+    taken = [ingest_jobs.ingest_next_deliveries(spark, feed, root, max_deliveries=None) for _ in range(3)]
+    assert taken == [3, 1, 0]
+    expected = feedparse.typed_requests(feedparse.parse_feed(feed))
+    cols = ["request_id", "ts", "city", "feed_file", "line_no"]
+    assert _rows(ingest_jobs.ingest_until_current(spark, feed, root), cols) == _rows(expected, cols)
+    assert _rows(ingest_jobs.read_quarantine(spark, root), ["feed_file", "line_no"]) == [("a.csv", 3)]
+
+
 def test_daily_merge_equals_cleaning_and_replays_harmlessly(spark):
     t0 = dt.datetime(2026, 3, 1, 12)
     rows = [

@@ -85,19 +85,19 @@ def plan_search(
     strategy: str = "auto",
     small_max: int = 64,
     cell: float | None = None,
-    lookup_levels: int = 4,
-    lookup_fan: int = 3,
+    lookup_levels: int = 5,
+    lookup_fan: int = 4,
     fan: int = 4,
     top_cells: int = 256,
-    broadcast_entries: int = 4_000_000,
+    broadcast_entries: int = 6_000_000,
     scan_max: int = 4096,
 ) -> SearchPlan:
     """Pick a strategy and grid geometry from one aggregate over the POIs.
 
-    The finest cell holds about a quarter POI on average over the central 96%
-    of the POIs' extent (clustered POIs make real blocks denser); each lookup
-    level is ``lookup_fan`` times coarser, and the descent pyramid grows by
-    ``fan`` per level.  The block
+    The pyramid's finest cell holds about a quarter POI on average over the
+    central 96% of the POIs' extent, and each of its levels is ``fan`` times
+    coarser.  POIs crowd in towns far smaller than such a cell, so the block
+    lookups start two levels below it; each is ``lookup_fan`` times coarser.  The block
     indexes are broadcast only while their entries (9 per POI per level) fit
     ``broadcast_entries``; otherwise they are shuffle-joined.
     """
@@ -107,12 +107,14 @@ def plan_search(
         return SearchPlan("empty")
     if strategy == "array" or (strategy == "auto" and n <= small_max):
         return SearchPlan("array", n=n)
+    finest = cell
     if cell is None:
         lat_lo, lat_hi = st["lat_q"]
         lon_lo, lon_hi = st["lon_q"]
         span = max(lat_hi - lat_lo, 1e-6) * max(lon_hi - lon_lo, 1e-6)
         cell = max(0.5 * math.sqrt(span / n), 1e-6)
-    cells = tuple(cell * lookup_fan**i for i in range(lookup_levels))
+        finest = max(cell / lookup_fan**2, 1e-6)
+    cells = tuple(finest * lookup_fan**i for i in range(lookup_levels))
     # Coarsest pyramid level: few enough cells to hand every leftover point the list.
     ny = (st["lat_max"] - st["lat_min"]) / cell + 2
     nx = (st["lon_max"] - st["lon_min"]) / cell + 2
@@ -256,31 +258,27 @@ def _block_settles(g: float, cy: str, cx: str, kth: Column, tolerance: float) ->
     return F.coalesce(settled, F.lit(False))
 
 
-def _lookup_level(rows, pois, i: int, g: float, k, exclude, tolerance, valid, broadcast: bool):
-    """Join one block index and settle the rows whose k-th candidate beats the block edge."""
-    index = _block_index(pois, g).withColumnsRenamed(
-        {"_cy": f"_iy{i}", "_cx": f"_ix{i}", "_cands": f"_c{i}"}
-    )
-    if broadcast:
-        index = F.broadcast(index)
-    open_row = valid & ~F.col("_settled")
-    rows = rows.withColumns(
-        {
-            f"_y{i}": F.when(open_row, grid_cell(QLAT, g)),
-            f"_x{i}": F.when(open_row, grid_cell(QLON, g)),
-        }
-    )
-    cond = (F.col(f"_y{i}") == F.col(f"_iy{i}")) & (F.col(f"_x{i}") == F.col(f"_ix{i}"))
-    rows = rows.join(index, cond, "left")
-    rows = rows.withColumn(f"_r{i}", _ranked(F.col(f"_c{i}"), k, exclude))
-    kth = F.get(F.col(f"_r{i}"), k - 1)["distance"]
-    settles = F.col(f"_y{i}").isNotNull() & _block_settles(g, f"_y{i}", f"_x{i}", kth, tolerance)
-    return rows.withColumns(
-        {
-            "_fast": F.when(settles, F.col(f"_r{i}")).otherwise(F.col("_fast")),
-            "_settled": F.col("_settled") | settles,
-        }
-    ).drop(f"_iy{i}", f"_ix{i}", f"_c{i}", f"_r{i}", f"_y{i}", f"_x{i}")
+def _lookup(rows, pois, cells, k, exclude, tolerance, valid, broadcast: bool) -> DataFrame:
+    """Add ``_fast``: the ranking from the finest block that settles the row, NULL when none does.
+
+    Each ranking stands once in the expression, and a coarser one is only worked out for rows
+    that no finer one settled.  Rankings that refer to one another would be repeated at each level.
+    """
+    results, drop = [], []
+    for i, g in enumerate(cells):
+        y, x, cands = names = [f"_y{i}", f"_x{i}", f"_c{i}"]
+        index = _block_index(pois, g).toDF(*names)
+        if broadcast:
+            index = F.broadcast(index)
+        rows = rows.withColumns({y: F.when(valid, grid_cell(QLAT, g)), x: F.when(valid, grid_cell(QLON, g))})
+        rows = rows.join(index, [y, x], "left")
+        settling = F.filter(
+            F.array(_ranked(F.col(cands), k, exclude)),
+            lambda r: _block_settles(g, y, x, F.get(r, k - 1)["distance"], tolerance),
+        )
+        results.append(F.get(settling, 0))
+        drop += names
+    return rows.withColumn("_fast", F.coalesce(*results)).drop(*drop)
 
 
 def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> DataFrame:
@@ -293,32 +291,24 @@ def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> Dat
     partition), each level's output checkpointed.  Leftovers then get the exact
     search, and only they are joined with its result.
     """
-    start = q.withColumns({"_fast": F.array().cast(_RESULT_TYPE), "_settled": F.lit(False)})
-    pending = ~F.col("_settled") & valid
     if plan.broadcast_index:
-        fast = start
-        for i, g in enumerate(plan.cells):
-            fast = _lookup_level(fast, pois, i, g, k, exclude, tolerance, valid, True)
         # Materialise once: the leftover search and the final rows both read it.
-        fast = cut_lineage(fast)
+        fast = cut_lineage(_lookup(q, pois, plan.cells, k, exclude, tolerance, valid, True))
+        pending = valid & F.col("_fast").isNull()
         done, rest = fast.where(~pending), fast.where(pending)
     else:
-        current = cut_lineage(start)
-        parts = [current.where(~valid)]
-        current = current.where(valid)
-        for i, g in enumerate(plan.cells):
-            current = cut_lineage(
-                _lookup_level(current, pois, i, g, k, exclude, tolerance, valid, False)
-            )
-            parts.append(current.where(F.col("_settled")))
-            current = current.where(~F.col("_settled"))
-        done = parts[0]
-        for part in parts[1:]:
-            done = done.unionByName(part)
-        rest = current
+        current = cut_lineage(q)
+        done = current.where(~valid).withColumn("_fast", F.lit(None).cast(_RESULT_TYPE))
+        rest = current.where(valid)
+        for g in plan.cells:
+            current = cut_lineage(_lookup(rest, pois, [g], k, exclude, tolerance, valid, False))
+            done = done.unionByName(current.where(F.col("_fast").isNotNull()))
+            rest = current.where(F.col("_fast").isNull()).drop("_fast")
 
     keys = [QLAT, QLON] + ([QEXC] if exclude is not None else [])
-    leftover = rest.select(*keys).distinct()
+    # The places take little room but much work, so their number of tasks is set, not left to their size.
+    tasks = 4 * q.sparkSession.sparkContext.defaultParallelism
+    leftover = rest.select(*keys).distinct().repartition(tasks)
     if plan.n <= plan.scan_max:
         found = _scan_all(leftover, pois, k, exclude is not None, keys)
     else:
@@ -326,7 +316,7 @@ def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> Dat
     found = cut_lineage(found)
     n_found = found.count()
     settled = done.withColumn(RESULT, F.when(valid, F.col("_fast")).otherwise(F.array()))
-    settled = settled.drop("_fast", "_settled")
+    settled = settled.drop("_fast")
     if n_found == 0:
         return settled
 
@@ -335,7 +325,7 @@ def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> Dat
     searched = rest.join(found, keys, "left").withColumn(
         RESULT, F.coalesce(F.col("_best"), F.array())
     )
-    return settled.unionByName(searched.drop("_fast", "_settled", "_best"))
+    return settled.unionByName(searched.drop("_fast", "_best"))
 
 
 def _scan_all(leftover, pois, k, excluding: bool, keys) -> DataFrame:

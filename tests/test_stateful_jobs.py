@@ -124,6 +124,18 @@ def test_rows_that_arrive_after_a_merge_of_their_day_are_merged(spark):
     assert _rows(merged, ["request_id"]) == _rows(cleaning.clean_requests(whole), ["request_id"])
 
 
+def test_a_merge_keeps_two_of_its_versions_and_all_of_earlier_runs(spark, tmp_path):
+    noon = dt.datetime(2026, 3, 1, 12)
+    rows = [(i, noon + dt.timedelta(days=i), noon + dt.timedelta(days=i), float(i), 1.0) for i in range(5)]
+    schema = "request_id long, ts timestamp_ntz, received_at timestamp_ntz, lat double, lon double"
+    root = str(tmp_path)
+    ingest_jobs.merge_daily_batches(spark, spark.createDataFrame(rows[:1], schema), root)
+    merged = ingest_jobs.merge_daily_batches(spark, spark.createDataFrame(rows[1:], schema), root)
+    assert _rows(merged, ["request_id"]) == [(i,) for i in range(5)]
+    for table in ("places", "cleaned"):
+        assert len(list((tmp_path / table).glob("run=*"))) == 3
+
+
 def test_hours_and_deliveries_do_not_depend_on_the_session_time_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     skipped = dt.datetime(2026, 3, 8, 2, 30)  # does not exist in Toronto

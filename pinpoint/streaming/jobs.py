@@ -17,6 +17,7 @@ from pinpoint.operators import activity
 from pinpoint.operators.nearest import label_nearest, plan_search
 from pinpoint.operators.profile import PI
 from pinpoint.operators.quality import is_late
+from pinpoint.session import cut_lineage
 from pinpoint.sources import feed
 from pinpoint.sources.tables import usable_pois
 from pinpoint.streaming.runner import BatchStore, run_batches
@@ -35,11 +36,6 @@ def _labeller(pois: DataFrame):
     return label
 
 
-def _deduped(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries with Spark's streaming deduplication state."""
-    return stream.dropDuplicates(["request_id"])
-
-
 COUNT_SCHEMA = "poi_id string, requests long"
 
 
@@ -52,7 +48,7 @@ def poi_counts(spark: SparkSession, stream: DataFrame, pois: DataFrame, root: st
         counts = label(batch).groupBy("poi_id").agg(F.count(F.lit(1)).alias("requests"))
         return {"counts": counts}
 
-    run_batches(spark, _deduped(stream), store, process, "poi_counts")
+    run_batches(spark, stream.select("request_id", "lat", "lon"), store, process, "poi_counts", unique="request_id")
     return store.read("counts", COUNT_SCHEMA).groupBy("poi_id").agg(
         F.sum("requests").cast("long").alias("requests")
     )
@@ -105,7 +101,7 @@ def windowed_poi_counts(
         fresh = closed.join(emitted, ["window_start", "poi_id"], "left_anti")
         return {"counts": counts, "late": late, "marks": mark, "emitted": fresh}
 
-    run_batches(spark, _deduped(stream), store, process, "windowed_poi_counts")
+    run_batches(spark, stream, store, process, "windowed_poi_counts", unique="request_id")
     return (
         store.read("counts", WINDOW_SCHEMA)
         .groupBy("window_start", "window_end", "poi_id")
@@ -161,7 +157,7 @@ def clean_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame
             "kept": kept,
         }
 
-    run_batches(spark, _deduped(stream), store, process, "clean_stream")
+    run_batches(spark, stream, store, process, "clean_stream", unique="request_id")
     return store.read("kept", KEPT_SCHEMA)
 
 
@@ -175,12 +171,12 @@ def labelled_sink(spark: SparkSession, stream: DataFrame, pois: DataFrame, root:
     """Append every distinct request, labelled with its nearest POI, exactly once."""
     store = BatchStore(spark, root)
     label = _labeller(pois)
+    cols = ["request_id", "ts", "received_at", "device_id", "lat", "lon"]
 
     def process(batch: DataFrame, batch_id: int):
-        cols = ["request_id", "ts", "received_at", "device_id", "lat", "lon"]
-        return {"labelled": label(batch.select(*cols)).select(*cols, "poi_id", "distance")}
+        return {"labelled": label(batch).select(*cols, "poi_id", "distance")}
 
-    run_batches(spark, _deduped(stream), store, process, "labelled_sink")
+    run_batches(spark, stream.select(*cols), store, process, "labelled_sink", unique="request_id")
     return store.read("labelled", LABELLED_SCHEMA)
 
 
@@ -207,7 +203,7 @@ def poi_profile_stream(
         )
         return {"moments": moments}
 
-    run_batches(spark, _deduped(stream), store, process, "poi_profile_stream")
+    run_batches(spark, stream.select("request_id", "lat", "lon"), store, process, "poi_profile_stream", unique="request_id")
     return combine_moments(store.read("moments", MOMENT_SCHEMA), pi)
 
 
@@ -263,7 +259,8 @@ def device_sessions_stream(
         clock = store.read("marks", MARK_SCHEMA).unionByName(mark).agg(F.max("max_received")).first()[0]
         if clock is None:
             return {"late": late, "marks": mark, "open": rows}
-        placed = activity.session_rows(rows, gap_minutes=gap_minutes)
+        # Written once: the closed sessions and the rows of the open ones both read it.
+        placed = cut_lineage(activity.session_rows(rows, gap_minutes=gap_minutes))
         found = activity.summarise_sessions(placed)
         horizon = local_time(clock) - F.expr(f"INTERVAL {LATE_HOURS} HOURS")
         done = found.where(F.col("session_end") + F.expr(gap) < horizon)
@@ -272,7 +269,7 @@ def device_sessions_stream(
         ).select("request_id", "device_id", "ts", "lat", "lon")
         return {"late": late, "marks": mark, "emitted": done, "open": still}
 
-    run_batches(spark, _deduped(stream), store, process, "device_sessions_stream")
+    run_batches(spark, stream, store, process, "device_sessions_stream", unique="request_id")
     still_open = activity.sessions(store.latest("open", ROW_SCHEMA), gap_minutes=gap_minutes)
     return store.read("emitted", SESSION_SCHEMA).unionByName(
         still_open.select(

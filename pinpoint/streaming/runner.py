@@ -1,8 +1,10 @@
 """Running a micro-batch job over the request log read as a stream.
 
 Request files land in a folder in arrival order and are read back with
-``readStream`` one file per trigger, so micro-batches follow arrival order.  Repeated deliveries are removed with Spark's streaming
-``dropDuplicates`` on ``request_id`` (its state lives in the query checkpoint).
+``readStream`` a set number of files per trigger, so micro-batches follow arrival
+order.  Repeated deliveries are removed by comparing each micro-batch with the keys
+of the committed ones.  These are a table like any other part, so neither the memory
+of an executor nor a single task has to hold them.
 
 Per-batch logic runs in ``foreachBatch``, where a micro-batch is a static
 DataFrame and every batch operator (nearest-POI search included) applies.  Each
@@ -19,8 +21,9 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pinpoint.session import new_run_id
+from pinpoint.session import new_run_id, remove_written, scratch_path
 from pinpoint.sources.tables import REQUEST_COLUMNS
 
 COMMIT_SCHEMA = "batch_id long, part string, path string"
@@ -50,7 +53,7 @@ class BatchStore:
         rows = log.where(F.col("part") == part).select("path").collect()
         return [r["path"] for r in rows]
 
-    def read(self, part: str, schema: str) -> DataFrame:
+    def read(self, part: str, schema: str | StructType) -> DataFrame:
         paths = self.paths(part)
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -81,15 +84,15 @@ class BatchStore:
         )
 
 
-def request_stream(spark: SparkSession, landing: str) -> DataFrame:
-    """Request files landing in ``landing`` as a stream, one file per trigger."""
+def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Request files landing in ``landing`` as a stream, ``files_per_batch`` files per trigger."""
     fields = (
         "request_id bigint, ts timestamp_ntz, received_at timestamp_ntz, device_id bigint, "
         "country string, province string, city string, lat double, lon double"
     )
     return (
         spark.readStream.schema(fields)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .parquet(landing)
@@ -108,28 +111,46 @@ def feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 64) ->
     )
 
 
+def _first_seen(batch: DataFrame, store: BatchStore, key: str) -> DataFrame:
+    """One row per ``key`` of the micro-batch, without the keys of committed batches (NULL equals NULL)."""
+    seen = store.read("seen", batch.select(key).schema)
+    return batch.dropDuplicates([key]).join(seen, batch[key].eqNullSafe(seen[key]), "left_anti")
+
+
 def run_batches(
     spark: SparkSession,
     stream: DataFrame,
     store: BatchStore,
     process: Callable[[DataFrame, int], dict[str, DataFrame]],
     name: str,
+    unique: str | None = None,
 ) -> None:
     """Run ``process`` on every micro-batch until the landed data is consumed.
 
     ``process`` returns the parts to commit for the batch.  Progress is kept in
     a streaming checkpoint beside the store, so a restarted run resumes after
-    the last completed batch.
+    the last completed batch.  With ``unique``, ``process`` gets one row for each
+    value of that column, the first time it comes.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.committed(batch_id):
             return
-        batch.persist()
+        # A stream's own session plans without adaptive execution, so the batch is read back in the caller's.
+        # Written rows, unlike cached ones, come in as few tasks as their size needs.
+        path = scratch_path(spark, f"{name}-batch")
+        batch.write.parquet(f"{path}/landed")
+        rows = spark.read.schema(batch.schema).parquet(f"{path}/landed")
         try:
-            store.write_batch(batch_id, process(batch, batch_id))
+            if unique is not None:
+                _first_seen(rows, store, unique).write.parquet(f"{path}/new")
+                rows = spark.read.schema(batch.schema).parquet(f"{path}/new")
+            parts = process(rows, batch_id)
+            if unique is not None:
+                parts = parts | {"seen": rows.select(unique)}
+            store.write_batch(batch_id, parts)
         finally:
-            batch.unpersist()
+            remove_written(spark, path)
 
     query = (
         stream.writeStream.foreachBatch(handle)

@@ -13,22 +13,20 @@ Strategies, chosen from a size check on the POI table:
     shuffle of points; memory is bounded by ``small_max``.
 
 ``grid``
-    POIs are bucketed into square cells of side ``g`` and each POI is copied
-    into the 3x3 block of cells around it, so one cell row holds every POI of
-    the block around that cell.  A point looks up only its own cell: a
-    broadcast hash join when the index fits ``broadcast_entries`` (no shuffle
-    of points at all), a shuffle join otherwise (AQE splits hot cells).  The
-    best candidate is exact when it is strictly nearer than the edge of the
-    searched block.
+    The plane is cut into square cells, and those with many candidates are cut
+    again, so cells are small where POIs crowd.  A cell lists every POI that can be
+    among the nearest of any point in it, so one look at a point's own cell gives
+    the exact answer.  The lookup is a broadcast hash join for each cell size when
+    the lists fit ``broadcast_entries`` (no shuffle of points at all), a shuffle
+    join otherwise (AQE splits hot cells).
 
 ``descent`` (the exact remainder of ``grid``)
-    Points not settled by their block -- far outliers, degrees like 999, empty
-    regions -- are searched on a pyramid of coarser cells.  Every cell carries
-    the bounding box and count of its POIs; a cell survives a level only if its
-    box can hold a POI no farther than the k-th best guaranteed bound, and its
-    children are expanded on the next level.  Only distinct leftover places are
-    searched, and the (small) result is checkpointed, size-checked and joined
-    back.
+    Points outside all cells -- degrees like 999 -- are searched on a pyramid of
+    coarser cells.  Every cell carries the bounding box and count of its POIs; a
+    cell survives a level only if its box can hold a POI no farther than the k-th
+    best guaranteed bound, and its children are expanded on the next level.  Only
+    distinct leftover places are searched, and the (small) result is checkpointed,
+    size-checked and joined back.
 
 Every strategy returns identical results; tests compare them with brute force.
 """
@@ -37,6 +35,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,14 +47,20 @@ from pinpoint.session import cut_lineage
 RESULT = "_nearest"
 QLAT, QLON, QEXC = "_qlat", "_qlon", "_qexc"
 
+#: Cells cover all degrees between -REACH and REACH.  A power of two, so that cell edges are exact.
+REACH = 256.0
+#: How often cells can be cut again; the last ones are about two metres wide.
+CUTS = 12
+#: List entries per POI to expect.
+ENTRIES = 40
+
 
 @dataclass(frozen=True)
 class SearchPlan:
     """How a search is run; built by :func:`plan_search` from POI statistics.
 
-    ``cells`` are the block-lookup cell sides, finest first; ``cell``, ``levels``
-    and ``fan`` shape the pyramid of the exact descent; leftovers scan the whole
-    list instead when ``n <= scan_max``.
+    ``cell``, ``levels`` and ``fan`` shape the pyramid of the exact descent; leftovers
+    scan the whole list instead when ``n <= scan_max``.
     """
 
     strategy: str
@@ -62,7 +68,6 @@ class SearchPlan:
     levels: int = 0
     fan: int = 4
     broadcast_index: bool = True
-    cells: tuple = ()
     n: int = 0
     scan_max: int = 4096
 
@@ -85,8 +90,6 @@ def plan_search(
     strategy: str = "auto",
     small_max: int = 64,
     cell: float | None = None,
-    lookup_levels: int = 5,
-    lookup_fan: int = 4,
     fan: int = 4,
     top_cells: int = 256,
     broadcast_entries: int = 6_000_000,
@@ -96,10 +99,9 @@ def plan_search(
 
     The pyramid's finest cell holds about a quarter POI on average over the
     central 96% of the POIs' extent, and each of its levels is ``fan`` times
-    coarser.  POIs crowd in towns far smaller than such a cell, so the block
-    lookups start two levels below it; each is ``lookup_fan`` times coarser.  The block
-    indexes are broadcast only while their entries (9 per POI per level) fit
-    ``broadcast_entries``; otherwise they are shuffle-joined.
+    coarser.  The lists of :func:`cell_lists` are broadcast only while their entries
+    (about ``ENTRIES`` per POI) fit ``broadcast_entries``; otherwise they are
+    shuffle-joined.
     """
     st = _poi_stats(pois)
     n = st["n"]
@@ -107,14 +109,11 @@ def plan_search(
         return SearchPlan("empty")
     if strategy == "array" or (strategy == "auto" and n <= small_max):
         return SearchPlan("array", n=n)
-    finest = cell
     if cell is None:
         lat_lo, lat_hi = st["lat_q"]
         lon_lo, lon_hi = st["lon_q"]
         span = max(lat_hi - lat_lo, 1e-6) * max(lon_hi - lon_lo, 1e-6)
         cell = max(0.5 * math.sqrt(span / n), 1e-6)
-        finest = max(cell / lookup_fan**2, 1e-6)
-    cells = tuple(finest * lookup_fan**i for i in range(lookup_levels))
     # Coarsest pyramid level: few enough cells to hand every leftover point the list.
     ny = (st["lat_max"] - st["lat_min"]) / cell + 2
     nx = (st["lon_max"] - st["lon_min"]) / cell + 2
@@ -126,8 +125,7 @@ def plan_search(
         cell=cell,
         levels=levels,
         fan=fan,
-        broadcast_index=9 * n * len(cells) <= broadcast_entries,
-        cells=cells,
+        broadcast_index=ENTRIES * n <= broadcast_entries,
         n=n,
         scan_max=scan_max,
     )
@@ -161,6 +159,17 @@ def _ranked(cands: Column, k: int, exclude: Column | None) -> Column:
     return F.slice(F.array_sort(scored), 1, k)
 
 
+def _nearest_of_few(cands: str, most: int) -> Column:
+    """As :func:`_ranked` for one POI and lists of 1 to ``most``, without a lambda, which Spark would not compile."""
+    slots = []
+    for i in range(most):
+        c = F.get(F.col(cands), F.lit(i))
+        distance = planar_distance(F.col(QLAT), F.col(QLON), c["lat"], c["lon"]).alias("distance")
+        scored = F.struct(distance, c["poi_ord"].alias("poi_ord"), c["poi_id"].alias("poi_id"))
+        slots.append(F.when(F.size(cands) > i, scored))
+    return F.array(F.array_min(F.array(*slots)))
+
+
 def _with_query(points: DataFrame, lat: str, lon: str, exclude_col, narrow: bool) -> DataFrame:
     qlat = narrow_to_float32(lat) if narrow else F.col(lat)
     qlon = narrow_to_float32(lon) if narrow else F.col(lon)
@@ -188,6 +197,7 @@ def nearest_pois(
     tolerance: float = 0.0,
     narrow: bool = False,
     plan: SearchPlan | None = None,
+    lists: list[tuple[float, DataFrame]] | None = None,
     **plan_options,
 ) -> DataFrame:
     """Add ``_nearest``: the ``k`` nearest usable POIs of every point, nearest first.
@@ -196,7 +206,8 @@ def nearest_pois(
     names a point column whose value must differ from the candidate's poi_id.
     ``narrow`` rounds the point's coordinates to 32-bit floats before measuring.
     With ``tolerance > 0`` and ``k == 1`` a candidate within ``tolerance`` of the
-    exact nearest distance may be returned (fewer points need the descent).
+    exact nearest distance may be returned (the lists of cells are shorter).
+    ``lists`` are those of :func:`cell_lists` for ``pois``, when made before.
     The element is ``struct(distance, poi_ord, poi_id)``; points with a NULL or
     NaN coordinate get an empty array.
     """
@@ -218,10 +229,13 @@ def nearest_pois(
         )
         return out.drop("_cands", *drop)
 
-    return _grid_search(q, pois, plan, k, exclude, tolerance, valid).drop(*drop)
+    if lists is None:
+        lists = cell_lists(pois, k if exclude is None else k + 1, tolerance)
+    return _grid_search(q, pois, plan, k, exclude, lists, valid).drop(*drop)
 
 
 _RESULT_TYPE = "array<struct<distance:double,poi_ord:bigint,poi_id:string>>"
+_CANDIDATES_TYPE = "array<struct<lat:double,lon:double,poi_ord:bigint,poi_id:string>>"
 
 
 def _block_index(pois: DataFrame, cell: float) -> DataFrame:
@@ -245,63 +259,105 @@ def _block_index(pois: DataFrame, cell: float) -> DataFrame:
     ).agg(F.collect_list("c").alias("_cands"))
 
 
-def _block_settles(g: float, cy: str, cx: str, kth: Column, tolerance: float) -> Column:
-    """The k-th candidate is nearer than any POI outside the 3x3 block of side ``g``."""
-    glit = F.lit(g)
-    edge = F.least(
-        F.col(QLAT) - (F.col(cy) - 1) * glit,
-        (F.col(cy) + 2) * glit - F.col(QLAT),
-        F.col(QLON) - (F.col(cx) - 1) * glit,
-        (F.col(cx) + 2) * glit - F.col(QLON),
-    ) - F.lit(1e-9) * (F.abs(F.col(QLAT)) + F.abs(F.col(QLON)) + glit)
-    settled = (kth <= edge + F.lit(tolerance)) if tolerance > 0 else (kth < edge)
-    return F.coalesce(settled, F.lit(False))
+def _cell_key(cy, cx) -> Column:
+    """Row and column of a cell as one number."""
+    return F.shiftleft(cy, 32) + cx
 
 
-def _lookup(rows, pois, cells, k, exclude, tolerance, valid, broadcast: bool) -> DataFrame:
-    """Add ``_fast``: the ranking from the finest block that settles the row, NULL when none does.
+def _most(k: int) -> int:
+    """The longest list of a cell that is not cut again."""
+    return 8 + 8 * k
 
-    Each ranking stands once in the expression, and a coarser one is only worked out for rows
-    that no finer one settled.  Rankings that refer to one another would be repeated at each level.
+
+def cell_lists(pois: DataFrame, k: int = 1, tolerance: float = 0.0) -> list[tuple[float, DataFrame]]:
+    """Per cell side, finest first, ``(_key, _cands)``: every POI that can be among the ``k`` nearest of a point in the cell.
+
+    A POI is left out of a cell when the ``k`` POIs nearest to the cell's centre are all nearer
+    than it at the four corners: they are then nearer everywhere in the cell.  Cells with more
+    than :func:`_most` POIs left are cut into 4 x 4.  In cells so small that any two of their points are
+    within ``tolerance``, the POI nearest to the centre does for all when ``k`` is 1.
     """
-    results, drop = [], []
-    for i, g in enumerate(cells):
-        y, x, cands = names = [f"_y{i}", f"_x{i}", f"_c{i}"]
-        index = _block_index(pois, g).toDF(*names)
-        if broadcast:
-            index = F.broadcast(index)
-        rows = rows.withColumns({y: F.when(valid, grid_cell(QLAT, g)), x: F.when(valid, grid_cell(QLON, g))})
-        rows = rows.join(index, [y, x], "left")
-        settling = F.filter(
-            F.array(_ranked(F.col(cands), k, exclude)),
-            lambda r: _block_settles(g, y, x, F.get(r, k - 1)["distance"], tolerance),
+    # Behind k others at its very place, a POI is never among the k nearest.
+    queue = Window.partitionBy("lat", "lon").orderBy("poi_ord", "poi_id")
+    places = pois.withColumn("_rn", F.row_number().over(queue)).where(F.col("_rn") <= k).drop("_rn")
+    four = F.array(*[F.struct(F.lit(y).cast("long").alias("y"), F.lit(x).cast("long").alias("x")) for y in (-1, 0) for x in (-1, 0)])
+    sixteen = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in range(4) for x in range(4)])
+    open_ = places.select("*", F.explode(four).alias("o")).select(*pois.columns, F.col("o.y").alias("cy"), F.col("o.x").alias("cx"))
+    side, lists = REACH, []
+    for cut in range(CUTS):
+        side /= 4
+
+        def squared(lat, lon, y, x):
+            dy, dx = lat - (F.col("cy") + y) * side, lon - (F.col("cx") + x) * side
+            return dy * dy + dx * dx
+
+        cells = open_.select("*", F.explode(sixteen).alias("o")).select(
+            *pois.columns, (F.col("cy") * 4 + F.col("o.y")).alias("cy"), (F.col("cx") * 4 + F.col("o.x")).alias("cx")
         )
-        results.append(F.get(settling, 0))
-        drop += names
-    return rows.withColumn("_fast", F.coalesce(*results)).drop(*drop)
+        cells = cells.withColumn("_d", squared(F.col("lat"), F.col("lon"), 0.5, 0.5))
+        near = Window.partitionBy("cy", "cx").orderBy("_d", "poi_ord", "poi_id")
+        whole = near.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        if k == 1 and side * math.sqrt(2) <= tolerance:
+            kept = cells.withColumn("_rn", F.row_number().over(near)).where("_rn = 1")
+        else:
+            best = {f"_{c}{i}": F.nth_value(c, i).over(whole) for i in range(1, k + 1) for c in ("lat", "lon")}
+            # The margin is far above rounding errors, so that ties stay.
+            nearer = [
+                squared(F.col(f"_lat{i}"), F.col(f"_lon{i}"), y, x) < squared(F.col("lat"), F.col("lon"), y, x) * (1 - 1e-12)
+                for i in range(1, k + 1) for y in (0, 1) for x in (0, 1)
+            ]
+            kept = cells.withColumns(best).where(~F.coalesce(reduce(and_, nearer), F.lit(False)))
+        sized = kept.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("cy", "cx")))
+        sized = cut_lineage(sized.select(*pois.columns, "cy", "cx", "_n"))
+        full = F.col("_n") > (_most(k) if cut < CUTS - 1 else math.inf)
+        grouped = sized.where(~full).groupBy(_cell_key("cy", F.col("cx")).alias("_key"))
+        lists.insert(0, (side, grouped.agg(F.collect_list(_candidate()).alias("_cands"))))
+        open_ = sized.where(full).drop("_n")
+        if open_.isEmpty():
+            break
+    return lists
+
+
+def _lookup(rows, lists, k, exclude, valid, broadcast: bool) -> DataFrame:
+    """Add ``_fast``: the ranking from the list of the row's cell, NULL when no cell of ``lists`` holds it."""
+    inside = valid & (F.abs(F.col(QLAT)) < REACH) & (F.abs(F.col(QLON)) < REACH)
+    rows = rows.withColumn("_found", F.lit(None).cast(_CANDIDATES_TYPE))
+    for side, cands in lists:
+        key = _cell_key(grid_cell(QLAT, side), grid_cell(QLON, side))
+        # A row lies in one cell only: once that is found, no further list is looked up or carried along.
+        rows = rows.withColumn("_key", F.when(inside & F.col("_found").isNull(), key))
+        rows = rows.join(F.broadcast(cands) if broadcast else cands, "_key", "left")
+        rows = rows.withColumn("_found", F.coalesce("_found", "_cands")).drop("_key", "_cands")
+    settled = F.col("_found").isNotNull()
+    if exclude is not None:
+        # Lists have one POI to spare, so a name that stands in them twice is searched for exactly.
+        settled &= F.size(F.filter("_found", lambda c: c["poi_id"] == exclude)) <= 1
+    ranked = _ranked(F.col("_found"), k, exclude)
+    if k == 1 and exclude is None:
+        ranked = F.when(F.size("_found") <= _most(k), _nearest_of_few("_found", _most(k))).otherwise(ranked)
+    return rows.withColumn("_fast", F.when(settled, ranked)).drop("_found")
 
 
-def _grid_search(q, pois, plan: SearchPlan, k, exclude, tolerance, valid) -> DataFrame:
-    """Block lookups from the finest level up, then an exact search for the rest.
+def _grid_search(q, pois, plan: SearchPlan, k, exclude, lists, valid) -> DataFrame:
+    """Lookups in the lists of cells, then an exact search for the rest.
 
-    With broadcast indexes every level is a map-side lookup in one pass; a level
-    only scores rows that no finer level settled.  With indexes too large to
-    broadcast, each level is a shuffle join fed only the still-unsettled rows
+    With broadcast lists every cell size is a map-side lookup in one pass.  With lists
+    too large to broadcast, each size is a shuffle join fed only the still-unsettled rows
     (settled rows never travel again, and no NULL join keys pile up in one
-    partition), each level's output checkpointed.  Leftovers then get the exact
+    partition), each output checkpointed.  Leftovers then get the exact
     search, and only they are joined with its result.
     """
     if plan.broadcast_index:
         # Materialise once: the leftover search and the final rows both read it.
-        fast = cut_lineage(_lookup(q, pois, plan.cells, k, exclude, tolerance, valid, True))
+        fast = cut_lineage(_lookup(q, lists, k, exclude, valid, True))
         pending = valid & F.col("_fast").isNull()
         done, rest = fast.where(~pending), fast.where(pending)
     else:
         current = cut_lineage(q)
         done = current.where(~valid).withColumn("_fast", F.lit(None).cast(_RESULT_TYPE))
         rest = current.where(valid)
-        for g in plan.cells:
-            current = cut_lineage(_lookup(rest, pois, [g], k, exclude, tolerance, valid, False))
+        for one in lists:
+            current = cut_lineage(_lookup(rest, [one], k, exclude, valid, False))
             done = done.unionByName(current.where(F.col("_fast").isNotNull()))
             rest = current.where(F.col("_fast").isNull()).drop("_fast")
 
@@ -486,6 +542,7 @@ def label_nearest(
     narrow: bool = False,
     tolerance: float = 0.0,
     plan: SearchPlan | None = None,
+    lists: list[tuple[float, DataFrame]] | None = None,
     **plan_options,
 ) -> DataFrame:
     """Points plus ``poi_id, poi_ord, distance`` of their nearest usable POI."""
@@ -498,6 +555,7 @@ def label_nearest(
         narrow=narrow,
         tolerance=tolerance,
         plan=plan,
+        lists=lists,
         **plan_options,
     )
     best = F.get(F.col(RESULT), 0)

@@ -105,6 +105,21 @@ def test_strategies_equal_brute_force(spark, k):
         assert _run(spark, points, pois, k, plan) == expected, name
 
 
+@pytest.mark.parametrize("k", [1, 3])
+def test_cells_have_short_lists_where_pois_crowd(spark, k):
+    # A town of 300 POIs within 0.2 degrees, far from 100 others: no list may hold the town.
+    rnd = random.Random(4)
+    town = [(45 + rnd.uniform(-0.1, 0.1), -73 + rnd.uniform(-0.1, 0.1)) for _ in range(300)]
+    rural = [(rnd.uniform(42, 56), rnd.uniform(-125, -60)) for _ in range(100)]
+    pois = [(i, f"P{i}", lat, lon) for i, (lat, lon) in enumerate(town + rural)]
+    lists = N.cell_lists(spark.createDataFrame(pois, POI_SCHEMA), k)
+    sizes = [r[0] for _, cells in lists for r in cells.select(F.size("_cands")).collect()]
+    assert max(sizes) <= 8 + 8 * k
+    assert sum(sizes) <= 40 * k * len(pois)
+    points = [(i, lat + rnd.gauss(0, 0.05), lon + rnd.gauss(0, 0.05)) for i, (lat, lon) in enumerate(town + rural)]
+    assert _run(spark, points, pois, k, N.SearchPlan("grid", n=len(pois))) == _brute(points, pois, k)
+
+
 def test_excluding_self_equals_brute_force(spark):
     pois = _pois(5, 90)
     points = [(o, lat, lon) for o, _, lat, lon in pois]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pinpoint.functions.time import local_time
 from pinpoint.operators import activity
-from pinpoint.operators.nearest import label_nearest, plan_search
+from pinpoint.operators.nearest import cell_lists, label_nearest, plan_search
 from pinpoint.operators.profile import PI
 from pinpoint.operators.quality import is_late
 from pinpoint.session import cut_lineage
@@ -26,12 +26,13 @@ LATE_HOURS = 2
 
 
 def _labeller(pois: DataFrame):
-    """Label static micro-batches with one search plan computed up front."""
+    """Label static micro-batches with one search plan and one set of cell lists made up front."""
     usable = usable_pois(pois)
     plan = plan_search(usable)
+    lists = cell_lists(usable) if plan.strategy == "grid" else None
 
     def label(batch: DataFrame) -> DataFrame:
-        return label_nearest(batch, usable, plan=plan)
+        return label_nearest(batch, usable, plan=plan, lists=lists)
 
     return label
 

@@ -149,7 +149,8 @@ def clean_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame
         places = store.read("places", PLACE_SCHEMA)
         times = store.read("times", TIME_SCHEMA)
         fresh_place = _not_seen(batch, places, ["lat", "lon"])
-        passed = _first_arrival(fresh_place, ["lat", "lon"])
+        # Written once: the time rule and the state both read it, the rule several times.
+        passed = cut_lineage(_first_arrival(fresh_place, ["lat", "lon"]))
         fresh_time = _not_seen(passed, times, ["ts"])
         kept = _first_arrival(fresh_time, ["ts"])
         return {

@@ -30,6 +30,8 @@ LENGTH = 50
 PIECE = 24
 #: Seeds are compared in parts, each of which holds those of about this many bytes of text.
 PART_BYTES = 1 << 24
+#: What the parts find is packed for groups of documents: this many at least, and more where a group would hold over four parts' worth of text.
+GROUPS = 256
 _LOW = np.uint64(2**32 - 1)
 _bytes = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -112,8 +114,8 @@ def _part_runs(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts", "ids", "rest"])
 
 
-def _compared_runs(part: pa.Table) -> pa.Table:
-    """By document, its runs that an earlier one has too, and those to sort, as their seed has others."""
+def _compared_runs(groups: int, part: pa.Table) -> pa.Table:
+    """By group of documents, runs that an earlier document has too, and those to sort, as their seed has others."""
     packs = [part.column(c).to_pylist() for c in ("keys", "counts", "ids", "rest")]
     keys = np.concatenate([np.repeat(np.frombuffer(k, np.int64), np.frombuffer(n, np.int32)) for k, n in zip(*packs[:2])])
     ids = np.frombuffer(b"".join(packs[2]), np.uint64)
@@ -128,11 +130,22 @@ def _compared_runs(part: pa.Table) -> pa.Table:
     repeated = keys != firsts
     unsure = ~repeated & np.repeat(several, np.diff(at, append=len(seeds)))
     kept = np.flatnonzero(repeated | unsure)
-    kept = kept[np.lexsort((unsure[kept], keys[kept]))]
-    keys, ids, unsure = keys[kept], ids[kept], unsure[kept]
+    group = (mixed(keys[kept].astype(np.uint64)) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    found, at = np.unique(group[order], return_index=True)
+    spans = list(zip(at, [*at[1:], len(kept)]))
+    packed = {name: values[kept[order]] for name, values in (("keys", keys), ("ids", ids), ("open", unsure))}
+    return pa.table({"group": pa.array(found, pa.int64())} | {n: pa.array([v[a:b].tobytes() for a, b in spans], pa.binary()) for n, v in packed.items()})
+
+
+def _runs_by_document(group: pa.Table) -> pa.Table:
+    """One row for each document of a group, with what all parts found in it."""
+    keys, ids, unsure = (np.frombuffer(b"".join(group.column(c).to_pylist()), t) for c, t in (("keys", np.int64), ("ids", np.uint64), ("open", bool)))
+    order = np.lexsort((unsure, keys))
+    keys, ids, unsure = keys[order], ids[order], unsure[order]
     found, at = np.unique(keys, return_index=True)
     ends = np.append(at[1:], len(keys))
-    cuts = ends - np.add.reduceat(unsure.astype(np.int64), at) if len(at) else ends
+    cuts = ends - np.add.reduceat(unsure.astype(np.int64), at)
     packed = [[ids[a:b].tobytes() for a, b in zip(x, y)] for x, y in ((at, cuts), (cuts, ends))]
     return pa.table({"key": pa.array(found, pa.int64()), "repeated": pa.array(packed[0], pa.binary()), "unsure": pa.array(packed[1], pa.binary())})
 
@@ -160,8 +173,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def tagged(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return mixed(ids + mixed(rows.astype(np.uint64) + np.uint64(1)))
 
-    def listed(lists: list[list[bytes]]) -> np.ndarray:
-        ids = [np.frombuffer(b"".join(x), np.uint64) for x in lists]
+    def listed(packed: list[bytes]) -> np.ndarray:
+        ids = [np.frombuffer(x, np.uint64) for x in packed]
         return tagged(np.concatenate(ids), np.repeat(np.arange(len(ids)), [len(x) for x in ids]))
 
     for whole in batches:
@@ -289,11 +302,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     firsts = digests.groupBy("digest").agg(F.min("key").alias("first"))
     single = digests.where(F.col("n_bytes") >= LENGTH).join(firsts, F.col("key") == F.col("first"), "left_semi").select("key")
     parts = 1 + (digests.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES
+    groups = max(GROUPS, parts // 4)
+
+    def compared_runs(part: pa.Table) -> pa.Table:
+        return _compared_runs(groups, part)
+
     texts = named.where(F.octet_length("text") >= LENGTH)
     packed = texts.mapInArrow(_packed_texts, "key long, size long, packed binary")
     runs = texts.mapInArrow(partial(_part_runs, parts), "part long, keys binary, counts binary, ids binary, rest binary")
-    compared = runs.groupBy("part").applyInArrow(_compared_runs, "key long, repeated binary, unsure binary")
-    by_document = compared.groupBy("key").agg(F.collect_list("repeated").alias("repeated"), F.collect_list("unsure").alias("unsure"))
+    compared = runs.groupBy("part").applyInArrow(compared_runs, "group long, keys binary, ids binary, open binary")
+    by_document = compared.groupBy("group").applyInArrow(_runs_by_document, "key long, repeated binary, unsure binary")
     path = scratch_path(spark, "surroundings")
     around = packed.join(by_document.join(single, "key", "left_semi"), "key")
     around.mapInArrow(_surroundings, "key long, runs binary, start long, seed long, body binary").write.parquet(path)

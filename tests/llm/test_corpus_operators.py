@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,17 @@ def test_repeated_bytes_are_cut_as_by_brute_force(docs):
     assert {r["key"]: (r["n_bytes"], r["n_removed"]) for r in rows} == expected
 
 
+def test_repeated_runs_travel_by_groups_of_documents():
+    texts = [PASSAGE * 3 + f" {i}" for i in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300), pa.int64()), pa.array(texts)], ["key", "text"])
+    part = pa.Table.from_batches(repeated_passages._part_runs(1, iter([batch])))
+    compared = repeated_passages._compared_runs(4, part)
+    assert compared.num_rows == 4
+    groups = [repeated_passages._runs_by_document(compared.slice(i, 1)).to_pylist() for i in range(4)]
+    keys = [r["key"] for rows in groups for r in rows if r["repeated"]]
+    assert sorted(keys) == list(range(1, 300))
+
+
 def test_suffix_buckets_are_equal_only_for_equal_strings():
     data = np.frombuffer(b"abcabcab" * 20 + b"x" + b"abcabcab" * 10, np.uint8)
     buckets = repeated_passages.refined_buckets(data)

@@ -53,6 +53,8 @@ REACH = 256.0
 CUTS = 12
 #: List entries per POI to expect.
 ENTRIES = 40
+#: Up to so many places outside the cells, what was found for them is broadcast.
+FOUND_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -198,6 +200,7 @@ def nearest_pois(
     narrow: bool = False,
     plan: SearchPlan | None = None,
     lists: list[tuple[float, DataFrame]] | None = None,
+    places: DataFrame | None = None,
     **plan_options,
 ) -> DataFrame:
     """Add ``_nearest``: the ``k`` nearest usable POIs of every point, nearest first.
@@ -208,6 +211,9 @@ def nearest_pois(
     With ``tolerance > 0`` and ``k == 1`` a candidate within ``tolerance`` of the
     exact nearest distance may be returned (the lists of cells are shorter).
     ``lists`` are those of :func:`cell_lists` for ``pois``, when made before.
+    ``places`` is for results that are read once: a table, quick to read, with at least the
+    coordinates of ``points``.  Those outside all cells are then taken from it, and the
+    points need not be written to be searched twice.
     The element is ``struct(distance, poi_ord, poi_id)``; points with a NULL or
     NaN coordinate get an empty array.
     """
@@ -231,6 +237,12 @@ def nearest_pois(
 
     if lists is None:
         lists = cell_lists(pois, k if exclude is None else k + 1, tolerance)
+    if places is not None and exclude is None and plan.broadcast_index:
+        found = _search(_with_query(places, lat, lon, None, narrow).where(valid & ~_in_cells()), pois, plan, k, False)
+        if found.count() <= FOUND_ROWS:
+            # The lists settle every point in a cell.
+            out = _lookup(q, lists, k, None, valid, True).join(F.broadcast(found), [QLAT, QLON], "left")
+            return out.withColumn(RESULT, F.coalesce("_fast", "_best", F.array())).drop("_fast", "_best", *drop)
     return _grid_search(q, pois, plan, k, exclude, lists, valid).drop(*drop)
 
 
@@ -318,9 +330,13 @@ def cell_lists(pois: DataFrame, k: int = 1, tolerance: float = 0.0) -> list[tupl
     return lists
 
 
+def _in_cells() -> Column:
+    return (F.abs(F.col(QLAT)) < REACH) & (F.abs(F.col(QLON)) < REACH)
+
+
 def _lookup(rows, lists, k, exclude, valid, broadcast: bool) -> DataFrame:
     """Add ``_fast``: the ranking from the list of the row's cell, NULL when no cell of ``lists`` holds it."""
-    inside = valid & (F.abs(F.col(QLAT)) < REACH) & (F.abs(F.col(QLON)) < REACH)
+    inside = valid & _in_cells()
     rows = rows.withColumn("_found", F.lit(None).cast(_CANDIDATES_TYPE))
     for side, cands in lists:
         key = _cell_key(grid_cell(QLAT, side), grid_cell(QLON, side))
@@ -361,22 +377,15 @@ def _grid_search(q, pois, plan: SearchPlan, k, exclude, lists, valid) -> DataFra
             done = done.unionByName(current.where(F.col("_fast").isNotNull()))
             rest = current.where(F.col("_fast").isNull()).drop("_fast")
 
-    keys = [QLAT, QLON] + ([QEXC] if exclude is not None else [])
-    # The places take little room but much work, so their number of tasks is set, not left to their size.
-    tasks = 4 * q.sparkSession.sparkContext.defaultParallelism
-    leftover = rest.select(*keys).distinct().repartition(tasks)
-    if plan.n <= plan.scan_max:
-        found = _scan_all(leftover, pois, k, exclude is not None, keys)
-    else:
-        found = _descent(leftover, pois, plan, k, exclude is not None, keys)
-    found = cut_lineage(found)
+    found = _search(rest, pois, plan, k, exclude is not None)
     n_found = found.count()
     settled = done.withColumn(RESULT, F.when(valid, F.col("_fast")).otherwise(F.array()))
     settled = settled.drop("_fast")
     if n_found == 0:
         return settled
 
-    if n_found <= 1_000_000:
+    keys = [QLAT, QLON] + ([QEXC] if exclude is not None else [])
+    if n_found <= FOUND_ROWS:
         found = F.broadcast(found)
     searched = rest.join(found, keys, "left").withColumn(
         RESULT, F.coalesce(F.col("_best"), F.array())
@@ -384,6 +393,17 @@ def _grid_search(q, pois, plan: SearchPlan, k, exclude, lists, valid) -> DataFra
     return settled.unionByName(searched.drop("_fast", "_best"))
 
 
+def _search(rest, pois, plan: SearchPlan, k, excluding: bool) -> DataFrame:
+    """The exact ``_best`` of every distinct place of ``rest``, written once."""
+    keys = [QLAT, QLON] + ([QEXC] if excluding else [])
+    # The places take little room but much work, so their number of tasks is set, not left to their size.
+    tasks = 4 * rest.sparkSession.sparkContext.defaultParallelism
+    leftover = rest.select(*keys).distinct().repartition(tasks)
+    if plan.n <= plan.scan_max:
+        return cut_lineage(_scan_all(leftover, pois, k, excluding, keys))
+    return cut_lineage(_descent(leftover, pois, plan, k, excluding, keys))
+
+
 def _scan_all(leftover, pois, k, excluding: bool, keys) -> DataFrame:
     """Exact k-nearest for leftover places against the whole (bounded) POI list."""
     index = pois.agg(F.collect_list(_candidate()).alias("_cands"))
@@ -543,6 +563,7 @@ def label_nearest(
     tolerance: float = 0.0,
     plan: SearchPlan | None = None,
     lists: list[tuple[float, DataFrame]] | None = None,
+    places: DataFrame | None = None,
     **plan_options,
 ) -> DataFrame:
     """Points plus ``poi_id, poi_ord, distance`` of their nearest usable POI."""
@@ -556,6 +577,7 @@ def label_nearest(
         tolerance=tolerance,
         plan=plan,
         lists=lists,
+        places=places,
         **plan_options,
     )
     best = F.get(F.col(RESULT), 0)

@@ -47,6 +47,11 @@ def all_distinct_requests(spark: SparkSession, source_dir: str, cols=None) -> Da
     return distinct_requests(_columns(spark, source_dir, cols))
 
 
+def request_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The coordinates of the whole log, where labelling finds those that need a search of their own."""
+    return read_requests(spark, source_dir).select("lat", "lon")
+
+
 def label(requests: DataFrame, pois: DataFrame, **options) -> DataFrame:
     """Label requests with their nearest usable POI (columns of ``LABEL_COLUMNS``)."""
     cols = [c for c in requests.columns if c in ("request_id", "ts", "device_id", "lat", "lon", "city", "received_at")]
@@ -54,7 +59,10 @@ def label(requests: DataFrame, pois: DataFrame, **options) -> DataFrame:
 
 
 def labelled_cleaned(spark: SparkSession, source_dir: str, **options) -> tuple[DataFrame, DataFrame, int]:
-    """Cleaned requests labelled to their nearest usable POI, the typed POIs and their count."""
+    """Cleaned requests labelled to their nearest usable POI, the typed POIs and their count.
+
+    With ``places=request_places(...)`` the labelled requests are to be read once only.
+    """
     pois, n = typed_pois(spark, source_dir)
     cleaned = cleaned_requests(spark, source_dir, ["device_id"])
     labelled = label(cleaned, pois, **options)

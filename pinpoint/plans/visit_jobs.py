@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from pinpoint.functions.geo import is_present
 from pinpoint.operators import visits
-from pinpoint.plans.common import all_distinct_requests, cleaned_requests, label, labelled_cleaned, typed_pois
+from pinpoint.plans.common import all_distinct_requests, cleaned_requests, label, labelled_cleaned, request_places, typed_pois
 from pinpoint.plans.poi_jobs import CLEANED_REQUESTS_CTE, PROFILE_CTE, TYPED_POIS_CTE, WITH_LABELS, labels_cte, poi_profile
 
 
 def _labelled_visits(spark: SparkSession, source_dir: str) -> tuple[DataFrame, int]:
-    """All distinct requests with device, time and place, labelled without cleaning, and the number of POIs."""
+    """All distinct requests with device, time and place, labelled without cleaning, to be read once, and the number of POIs."""
     pois, n = typed_pois(spark, source_dir)
     rows = all_distinct_requests(spark, source_dir, ["ts", "device_id", "lat", "lon"])
-    return label(rows.where(is_present("lat", "lon") & F.col("device_id").isNotNull() & F.col("ts").isNotNull()), pois), n
+    rows = rows.where(is_present("lat", "lon") & F.col("device_id").isNotNull() & F.col("ts").isNotNull())
+    return label(rows, pois, places=request_places(spark, source_dir)), n
 
 
 def poi_dwell_time(spark: SparkSession, source_dir: str) -> DataFrame:

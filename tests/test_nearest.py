@@ -105,6 +105,27 @@ def test_strategies_equal_brute_force(spark, k):
         assert _run(spark, points, pois, k, plan) == expected, name
 
 
+@pytest.mark.parametrize("k", [1, 3])
+@pytest.mark.parametrize("scan_max", [0, 4096])
+def test_points_are_read_once_when_places_are_given(spark, k, scan_max):
+    pois = _pois(11, 120)
+    points = _points(11, 400, pois)
+    pts, df = spark.createDataFrame(points, POINT_SCHEMA), spark.createDataFrame(pois, POI_SCHEMA)
+    plan = N.plan_search(df, strategy="grid", scan_max=scan_max)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    found = N.nearest_pois(pts.mapInArrow(counted, POINT_SCHEMA), df, k=k, plan=plan, places=pts)
+    assert read.value == 0
+    rows = {r["pid"]: [(c["distance"], c["poi_ord"], c["poi_id"]) for c in r[N.RESULT]] for r in found.collect()}
+    assert rows == _brute(points, pois, k)
+    assert read.value == len(points)
+
+
 @pytest.mark.parametrize("k", [1, 3])
 def test_cells_have_short_lists_where_pois_crowd(spark, k):
     # A town of 300 POIs within 0.2 degrees, far from 100 others: no list may hold the town.

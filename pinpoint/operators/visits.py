@@ -22,7 +22,8 @@ def dwell_time(labelled: DataFrame, profile: DataFrame, poi_bound: int | None =
     """
     radii = bounded_broadcast(profile.select("poi_id", "radius"), poi_bound)
     at = F.when(F.col("distance") <= F.col("radius"), F.col("poi_id")).alias("at_poi")
-    rows = labelled.join(radii, "poi_id", "left").select("request_id", "device_id", "ts", at)
+    # Written once: the search for previous requests reads the rows twice.
+    rows = cut_lineage(labelled.join(radii, "poi_id", "left").select("request_id", "device_id", "ts", at))
     steps = previous_request(rows, carry=["at_poi"])
     short = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("ts")) <= gap_minutes * 60 * MICROS
     stays = steps.where((F.col("at_poi") == F.col("prev_at_poi")) & short)

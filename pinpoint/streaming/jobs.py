@@ -26,13 +26,13 @@ LATE_HOURS = 2
 
 
 def _labeller(pois: DataFrame):
-    """Label static micro-batches with one search plan and one set of cell lists made up front."""
+    """Label static micro-batches with one search plan and one set of cell lists made up front; for results read once."""
     usable = usable_pois(pois)
     plan = plan_search(usable)
     lists = cell_lists(usable) if plan.strategy == "grid" else None
 
     def label(batch: DataFrame) -> DataFrame:
-        return label_nearest(batch, usable, plan=plan, lists=lists)
+        return label_nearest(batch, usable, plan=plan, lists=lists, places=batch)
 
     return label
 

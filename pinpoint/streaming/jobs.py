@@ -88,6 +88,8 @@ def windowed_poi_counts(
             "poi_id",
             "requests",
         )
+        # Written once: the state and the totals both read it.
+        counts = cut_lineage(counts)
         mark = batch.agg(F.max("received_at").alias("max_received"))
         clock = store.read("marks", MARK_SCHEMA).unionByName(mark).agg(F.max("max_received")).first()[0]
         totals = (

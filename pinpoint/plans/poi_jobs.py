@@ -19,6 +19,7 @@ from pinpoint.plans.common import (
     cleaned_requests,
     label,
     labelled_cleaned,
+    request_places,
     typed_pois,
 )
 from pinpoint.plans.publish import Run, publish
@@ -223,13 +224,13 @@ def poi_distance_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _labelled_all(spark: SparkSession, source_dir: str, with_device: bool = False):
-    """All distinct requests with usable coordinates, labelled (no cleaning)."""
+    """All distinct requests with usable coordinates, labelled (no cleaning), to be read once."""
     pois, n = typed_pois(spark, source_dir)
     rows = all_distinct_requests(spark, source_dir, ["ts", "device_id", "lat", "lon"])
     rows = rows.where(is_present("lat", "lon"))
     if with_device:
         rows = rows.where(F.col("device_id").isNotNull())
-    return label(rows, pois), n
+    return label(rows, pois, places=request_places(spark, source_dir)), n
 
 
 def approx_distance_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

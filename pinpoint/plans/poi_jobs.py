@@ -80,7 +80,7 @@ def nearest_poi_float32(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_nearest_poi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Labels at most 0.01 degrees farther than the nearest POI, with exact distances."""
     pois, _ = typed_pois(spark, source_dir)
-    labelled = label(cleaned_requests(spark, source_dir, []), pois, tolerance=0.01)
+    labelled = label(cleaned_requests(spark, source_dir, []), pois, tolerance=0.01, places=request_places(spark, source_dir))
     return labelled.select("request_id", "poi_id", "distance")
 
 

@@ -133,7 +133,7 @@ def unassigned_pois(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, source_dir: str):
-    labelled, pois, n = labelled_cleaned(spark, source_dir)
+    labelled, pois, n = labelled_cleaned(spark, source_dir, places=request_places(spark, source_dir))
     labelled = cut_lineage(labelled.select(*LABEL_COLUMNS))
     return labelled, pois, n, profile.poi_profile(labelled, pois, poi_bound=n)
 

@@ -275,7 +275,7 @@ def poi_catchment_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_hourly_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly requests and distinct devices per POI."""
-    labelled, _, _ = labelled_cleaned(spark, source_dir)
+    labelled, _, _ = labelled_cleaned(spark, source_dir, places=request_places(spark, source_dir))
     return profile.hourly_requests(labelled)
 
 
